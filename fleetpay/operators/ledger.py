@@ -163,3 +163,17 @@ def rule_driven_ledger(
     with_rate = attach_zone_rate(versions, rules, zones=zones)
     keep = [c for c in with_rate.columns if c != "zone_rate"]
     return _ledger_projection(with_rate, rates, keep).select(*LEDGER_COLUMNS)
+
+
+def payout_totals(facts: DataFrame, rules: DataFrame, rates: dict | None = None) -> DataFrame:
+    """Pay of facts that are already typed (no text cells), one row per input row.
+
+    ``facts`` carries the pay inputs and ``zone``; any other columns pass
+    through. Rows with a NULL zone get a NULL total.
+    """
+    prepared = facts
+    if "bad_fields" not in facts.columns:
+        prepared = prepared.withColumn("bad_fields", F.array().cast("array<string>"))
+    if "is_current" not in facts.columns:
+        prepared = prepared.withColumn("is_current", F.lit(True))
+    return ledger_with_inputs(prepared, rules, rates)

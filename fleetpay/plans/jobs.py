@@ -506,3 +506,21 @@ def sheet_revision_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 def partner_activity_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Months without a sheet between a partner's first and last month."""
     return checks.partner_activity_gaps(Inputs(spark, base_dir).current)
+
+
+def ask_question(spark: SparkSession, base_dir: str, question: str | None = None) -> DataFrame:
+    """Answer a free-text question, with payout statements for the first listed sheets.
+
+    By default: 'Who are the top 5 partners by total payout?'.
+    """
+    from fleetpay.operators.ask import ask_question as answer
+
+    q = question or "Who are the top 5 partners by total payout?"
+    return answer(Inputs(spark, base_dir).current_ledger, q)
+
+
+def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw sheets from CSV files under the sheet's own headers, every activity cell as text."""
+    from fleetpay.sources.csv_sheets import read_sheet_csv as read_csv
+
+    return read_csv(spark, path)
