@@ -51,8 +51,8 @@ def sheet_findings(sheets: DataFrame, with_duplicate_names: bool = True) -> Data
             found.append(_finding(c, "no_exact_zone_rule", F.col("zone").isNotNull() & F.col("_exact_rule").isNull()))
         if c == "name" and with_duplicate_names:
             found.append(_finding(c, "duplicate_name", F.col("name").isNotNull() & (F.col("_name_partners") > 1)))
-    return sheets.select(
-        "sheet_id", "partner_id", "period", "submitted_at", F.inline(F.array_compact(F.array(*found)))
+    return sheets.select("sheet_id", "partner_id", "period", "submitted_at", F.inline(F.array(*found))).where(
+        F.col("problem").isNotNull()
     )
 
 
@@ -76,15 +76,21 @@ def error_sheet_report(current: DataFrame) -> DataFrame:
         cond = F.col("zone").isNull() if c == "zone" else F.array_contains(F.col("bad_fields"), c)
         failing.append(F.when(cond, F.lit(c)))
     return (
-        current.select("hub_code", "period", F.explode(F.array_compact(F.array(*failing))).alias("column"))
+        current.select("hub_code", "period", F.explode(F.array(*failing)).alias("column"))
+        .where(F.col("column").isNotNull())
         .groupBy("hub_code", "period", "column")
         .agg(F.count(F.lit(1)).alias("sheets"))
     )
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """Payment lines with exact repeats collapsed (repeats share ``payment_id``)."""
-    return payments.dropDuplicates(["payment_id"])
+    """Payment lines with exact repeats collapsed (repeats share ``payment_id``).
+
+    A window over ``payment_id`` keeps the first copy: the rows are shuffled
+    once and sorted after the shuffle, with no map-side sort of every row.
+    """
+    first = Window.partitionBy("payment_id").orderBy(F.lit(1))
+    return payments.withColumn("_copy", F.row_number().over(first)).where("_copy = 1").drop("_copy")
 
 
 def audit_payouts(payments: DataFrame, ledger: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -263,7 +269,7 @@ def sheet_revision_diff(raw_sheets: DataFrame) -> DataFrame:
         *[F.lag(c).over(month).alias(f"_old_{c}") for c in REVISION_COLUMNS],
         *REVISION_COLUMNS,
     ).where(F.col("from_sheet_id").isNotNull())
-    changes = F.array_compact(
+    changes = (
         F.array(
             *[
                 F.when(
@@ -274,7 +280,9 @@ def sheet_revision_diff(raw_sheets: DataFrame) -> DataFrame:
             ]
         )
     )
-    return with_prev.select("partner_id", "period", "from_sheet_id", "to_sheet_id", F.inline(changes))
+    return with_prev.select("partner_id", "period", "from_sheet_id", "to_sheet_id", F.inline(changes)).where(
+        F.col("column").isNotNull()
+    )
 
 
 def partner_activity_gaps(current: DataFrame) -> DataFrame:

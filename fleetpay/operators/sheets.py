@@ -65,14 +65,11 @@ def type_sheets(raw: DataFrame) -> DataFrame:
     with_values = trimmed_cells.select(
         "*", *[typed[c].alias(f"_v_{c}") for c in NUMERIC_COLUMNS]
     )
-    bad = F.array_compact(
-        F.array(
-            *[
-                F.when(F.col(f"_p_{c}").isNotNull() & F.col(f"_v_{c}").isNull(), F.lit(c))
-                for c in NUMERIC_COLUMNS
-            ]
-        )
+    flags = F.array(
+        *[F.when(F.col(f"_p_{c}").isNotNull() & F.col(f"_v_{c}").isNull(), F.lit(c)) for c in NUMERIC_COLUMNS]
     )
+    # array_except (unlike a lambda filter) keeps the projection in generated code.
+    bad = F.array_except(flags, F.array(F.lit(None).cast("string")))
     exprs = []
     for c in RAW_SHEET_COLUMNS:
         if c in TEXT_COLUMNS:
@@ -87,10 +84,12 @@ def type_sheets(raw: DataFrame) -> DataFrame:
 def distinct_sheets(raw: DataFrame) -> DataFrame:
     """Typed sheets with exact repeats collapsed: one row per ``sheet_id``.
 
-    One hash shuffle on ``sheet_id`` (unique but for repeats, so never skewed),
-    with map-side partial de-duplication.
+    Uses the same exchange on (partner_id, period) as :func:`sheet_versions`
+    (a repeat shares its month), so a job needing both shuffles once. Repeats
+    are rare, so a map-side partial de-duplication would cost a sort of every
+    row for little gain; the window sorts after the shuffle, in parallel.
     """
-    return type_sheets(raw.dropDuplicates(["sheet_id"]))
+    return sheet_versions(raw).drop("is_current", "versions")
 
 
 # Newest first: a known submission time beats a missing one, later beats earlier,
