@@ -1,14 +1,17 @@
-"""Column expressions that turn typed-in sheet cells into values.
-
-Everything here is a built-in Spark expression, so typing a sheet is a single
-projection inside whole-stage code generation; no Python runs per row.
+"""Expressions that turn typed-in sheet cells into values.
+
+Each rule is written once as Spark SQL text over a column name (the ``*_sql``
+functions) and wrapped as a Column where a Column is wanted. Text keeps plan
+construction cheap: one parse per expression on the JVM instead of a client
+call per function node. Everything is a built-in expression, so typing a
+sheet is a projection inside whole-stage code generation; no Python runs per
+row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Cell texts that mean "no value" once white space is trimmed (matched exactly).
 MISSING_MARKERS = [
@@ -32,56 +35,89 @@ NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 # The same, with a fraction that is only zeros: a whole count.
 WHOLE_PATTERN = r"^-?[0-9]+(\.0+)?$"
 
+# White space trimmed from both ends of a cell: space, tab, line feed, carriage return,
+# vertical tab and form feed.
+_WHITE_SPACE_SQL = "concat(' ', char(9), char(10), char(13), char(11), char(12))"
+_MARKERS_SQL = "(" + ", ".join(f"'{m}'" for m in MISSING_MARKERS) + ")"
 
-# White space trimmed from both ends of a cell.
-WHITE_SPACE = " \t\n\r\x0b\x0c"
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def trimmed(cell: Column) -> Column:
-    """The cell with leading and trailing white space removed."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
 
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
-def is_missing(cell: Column) -> Column:
-    """True for NULL, blank and missing-marker cells."""
-    t = trimmed(cell)
-    return cell.isNull() | (t == "") | t.isin(MISSING_MARKERS)
 
+def trimmed_sql(column: str) -> str:
+    return f"btrim({_name(column)}, {_WHITE_SPACE_SQL})"
 
-def present_text(cell: Column) -> Column:
-    """The trimmed text of a present cell; NULL for a missing one."""
-    t = trimmed(cell)
-    return F.when((t != "") & ~t.isin(MISSING_MARKERS), t)
 
+def missing_sql(column: str) -> str:
+    t = trimmed_sql(column)
+    return f"({_name(column)} IS NULL OR {t} = '' OR {t} IN {_MARKERS_SQL})"
 
-def text_value(cell: Column) -> Column:
-    """Text kept exactly as typed (untrimmed), or NULL when the cell is missing."""
-    return F.when(~is_missing(cell), cell)
+
+def present_text_sql(column: str) -> str:
+    t = trimmed_sql(column)
+    return f"CASE WHEN {t} = '' OR {t} IN {_MARKERS_SQL} THEN NULL ELSE {t} END"
 
 
-def count_from_present(text: Column) -> Column:
-    """A whole count from present trimmed text; NULL unless it is a whole number."""
-    return F.when(
-        text.rlike(WHOLE_PATTERN),
-        F.regexp_extract(text, r"^(-?[0-9]+)", 1).try_cast(T.LongType()),
+def text_value_sql(column: str) -> str:
+    return f"CASE WHEN {missing_sql(column)} THEN NULL ELSE {_name(column)} END"
+
+
+def count_from_present_sql(column: str) -> str:
+    c = _name(column)
+    return (
+        f"CASE WHEN {c} RLIKE {_sql_string(WHOLE_PATTERN)} "
+        f"THEN try_cast(regexp_extract({c}, {_sql_string('^(-?[0-9]+)')}, 1) AS BIGINT) END"
     )
 
 
-def decimal_from_present(text: Column, precision: int, scale: int) -> Column:
-    """A decimal rounded half up from present trimmed text; NULL unless it is a number."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(T.DecimalType(precision, scale)))
+def decimal_from_present_sql(column: str, precision: int, scale: int) -> str:
+    c = _name(column)
+    return f"CASE WHEN {c} RLIKE {_sql_string(NUMBER_PATTERN)} THEN try_cast({c} AS DECIMAL({precision},{scale})) END"
+
+
+def trimmed(column: str) -> Column:
+    """The cell with leading and trailing white space removed."""
+    return F.expr(trimmed_sql(column))
+
+
+def is_missing(column: str) -> Column:
+    """True for NULL, blank and missing-marker cells."""
+    return F.expr(missing_sql(column))
+
 
+def present_text(column: str) -> Column:
+    """The trimmed text of a present cell; NULL for a missing one."""
+    return F.expr(present_text_sql(column))
 
-def count_value(cell: Column) -> Column:
-    """A whole count as BIGINT; NULL when missing or not a whole number."""
-    return count_from_present(present_text(cell))
 
+def text_value(column: str) -> Column:
+    """Text kept exactly as typed (untrimmed), or NULL when the cell is missing."""
+    return F.expr(text_value_sql(column))
 
-def decimal_value(cell: Column, precision: int, scale: int) -> Column:
+
+def count_value(column: str) -> Column:
+    """A whole count as BIGINT ('612.0' is 612); NULL when missing or not a whole number."""
+    inner = present_text_sql(column)
+    return F.expr(
+        f"CASE WHEN ({inner}) RLIKE {_sql_string(WHOLE_PATTERN)} "
+        f"THEN try_cast(regexp_extract({inner}, {_sql_string('^(-?[0-9]+)')}, 1) AS BIGINT) END"
+    )
+
+
+def decimal_value(column: str, precision: int, scale: int) -> Column:
     """A decimal rounded half up to ``scale`` places; NULL when missing or not a number."""
-    return decimal_from_present(present_text(cell), precision, scale)
+    inner = present_text_sql(column)
+    return F.expr(
+        f"CASE WHEN ({inner}) RLIKE {_sql_string(NUMBER_PATTERN)} "
+        f"THEN try_cast({inner} AS DECIMAL({precision},{scale})) END"
+    )
 
 
-def is_bad(cell: Column, value: Column) -> Column:
-    """True when a cell holds text that is present but did not parse."""
-    return present_text(cell).isNotNull() & value.isNull()
+def is_bad(column: str, value: Column) -> Column:
+    """True when a cell holds text that is present but did not parse into ``value``."""
+    return present_text(column).isNotNull() & value.isNull()

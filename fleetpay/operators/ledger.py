@@ -61,65 +61,76 @@ COMPONENTS = [
 ]
 
 
-def rate_column(component: Component, rates: dict | None) -> Column | None:
-    """The rate of a component: the zone rate column, a constant, or a scalar column."""
+def _rate_sql(value) -> str:
+    """A constant rate as an exact decimal literal."""
+    return f"CAST('{value}' AS DECIMAL(18,4))" if not isinstance(value, int) else str(value)
+
+
+def rate_sql(component: Component, rates: dict) -> str | None:
+    """SQL for a component's rate: the zone rate column, a constant, or a ``_rate_`` column."""
     if component.rate is None:
         return None
     if component.rate == "zone_rate":
-        return F.col("zone_rate")
+        return "zone_rate"
     value = rates[component.rate]
-    return value if isinstance(value, Column) else F.lit(value)
+    return f"`_rate_{component.rate}`" if isinstance(value, Column) else _rate_sql(value)
 
 
-def component_amount(component: Component, rates: dict | None, rounded: bool = True) -> Column:
-    """Signed amount of a component; 0 unless its input is positive.
-
-    Rounded half up to DECIMAL(18,2) by default; ``rounded=False`` keeps every
-    decimal place, for totals that are rounded once at the end.
-    """
-    source = F.col(component.source)
-    rate = rate_column(component, rates)
+def component_sql(component: Component, rates: dict, rounded: bool = True) -> str:
+    """SQL for a component's signed amount; 0 unless its input is strictly positive."""
+    source = f"`{component.source}`"
+    rate = rate_sql(component, rates)
     if component.kind == "value":
         raw = source
     elif component.kind == "per_unit":
-        raw = source * rate
+        raw = f"{source} * {rate}"
     else:
         raw = rate
-    signed = raw if component.sign > 0 else -raw
-    applies = source > 0
+    signed = raw if component.sign > 0 else f"-({raw})"
+    applies = f"{source} > 0"
     if component.rate == "zone_rate":
-        applies = applies & (F.col("zone_rate") > 0)
-    amount = F.when(applies, signed).otherwise(F.lit(0))
-    return amount.try_cast(MONEY) if rounded else amount
+        applies += " AND zone_rate > 0"
+    amount = f"CASE WHEN {applies} THEN {signed} ELSE 0 END"
+    return f"try_cast({amount} AS DECIMAL(18,2))" if rounded else amount
+
+
+def component_amount(component: Component, rates: dict, rounded: bool = True) -> Column:
+    """Signed amount of a component as a Column; 0 unless its input is positive.
+
+    Rounded half up to DECIMAL(18,2) by default; ``rounded=False`` keeps every
+    decimal place, for totals that are rounded once at the end. Rates given as
+    Columns must be present as ``_rate_<name>`` columns.
+    """
+    return F.expr(component_sql(component, rates, rounded))
+
+
+ERROR_SQL = (
+    "(zone IS NULL OR coalesce(arrays_overlap(bad_fields, array("
+    + ", ".join(f"'{c}'" for c in PAYOUT_INPUTS)
+    + ")), false))"
+)
 
 
 def error_condition() -> Column:
     """True for sheets that cannot be paid: NULL zone or an unparseable pay input."""
-    bad_input = F.arrays_overlap(F.col("bad_fields"), F.array(*[F.lit(c) for c in PAYOUT_INPUTS]))
-    return F.col("zone").isNull() | F.coalesce(bad_input, F.lit(False))
+    return F.expr(ERROR_SQL)
 
 
 def _ledger_projection(sheets: DataFrame, rates: dict, keep: list[str]) -> DataFrame:
-    is_error = error_condition()
-    amounts = {c.column: component_amount(c, rates) for c in COMPONENTS}
-    total = sum(
-        (F.col(c.column) for c in COMPONENTS[1:]), F.col(COMPONENTS[0].column)
-    ).try_cast(MONEY)
-    with_amounts = sheets.select(
-        *keep,
-        F.when(F.col("zone").isNotNull(), F.col("zone_rate")).alias("zone_rate"),
-        *[F.when(~is_error, amounts[c.column]).alias(c.column) for c in COMPONENTS],
-        is_error.alias("_error"),
-    )
-    all_zero = F.lit(True)
-    for c in COMPONENTS:
-        all_zero = all_zero & (F.col(c.column) == 0)
-    return with_amounts.select(
-        *keep,
+    kept = [f"`{c}`" for c in keep]
+    rate_columns = [f"`{c}`" for c in sheets.columns if c.startswith("_rate_")]
+    amounts = [f"CASE WHEN NOT _error THEN {component_sql(c, rates)} END AS `{c.column}`" for c in COMPONENTS]
+    with_amounts = sheets.selectExpr(
+        *kept, *rate_columns, "CASE WHEN zone IS NOT NULL THEN zone_rate END AS zone_rate", f"{ERROR_SQL} AS _error"
+    ).selectExpr("*", *amounts)
+    total = " + ".join(f"`{c.column}`" for c in COMPONENTS)
+    all_zero = " AND ".join(f"`{c.column}` = 0" for c in COMPONENTS)
+    return with_amounts.selectExpr(
+        *kept,
         "zone_rate",
-        *[c.column for c in COMPONENTS],
-        F.when(~F.col("_error"), total).alias("total_payout"),
-        F.when(F.col("_error"), "error").when(all_zero, "no_components").otherwise("ok").alias("status"),
+        *[f"`{c.column}`" for c in COMPONENTS],
+        f"CASE WHEN NOT _error THEN try_cast({total} AS DECIMAL(18,2)) END AS total_payout",
+        f"CASE WHEN _error THEN 'error' WHEN {all_zero} THEN 'no_components' ELSE 'ok' END AS status",
     )
 
 
@@ -162,7 +173,8 @@ def rule_driven_ledger(
     rates = {k: constants.select(k).scalar() for k in DEFAULT_RATES}
     with_rate = attach_zone_rate(versions, rules, zones=zones)
     keep = [c for c in with_rate.columns if c != "zone_rate"]
-    return _ledger_projection(with_rate, rates, keep).select(*LEDGER_COLUMNS)
+    with_constants = with_rate.withColumns({f"_rate_{k}": v for k, v in rates.items()})
+    return _ledger_projection(with_constants, rates, keep).select(*LEDGER_COLUMNS)
 
 
 def payout_totals(facts: DataFrame, rules: DataFrame, rates: dict | None = None) -> DataFrame:

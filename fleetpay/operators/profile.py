@@ -147,6 +147,27 @@ def summary_stats(df: DataFrame, columns: list[str], exact: bool = True, accurac
     )
 
 
+def text_summary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """count, unique, top and freq per text column, for tables without numeric columns.
+
+    Values are counted per (column, value) with partial aggregation; the most
+    frequent value per column (ties to the smaller text) comes from a
+    row-number filter that Spark limits per column before the shuffle.
+    """
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])).alias("_c"))
+    per_value = cells.select("_c.column", "_c.value").where(F.col("value").isNotNull()).groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("freq")
+    )
+    w = Window.partitionBy("column").orderBy(F.col("freq").desc(), F.col("value"))
+    top = per_value.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select(
+        "column", F.col("value").alias("top"), "freq"
+    )
+    totals = per_value.groupBy("column").agg(
+        F.sum("freq").cast(T.LongType()).alias("count"), F.count(F.lit(1)).alias("unique")
+    )
+    return totals.join(top, "column").select("column", "count", "unique", "top", "freq")
+
+
 def rule_catalog(rules: DataFrame) -> DataFrame:
     """Rule categories in order of first appearance, each with its rules in rule order."""
     rule = F.struct("rule_id", "condition_text", "amount_text", "notes")

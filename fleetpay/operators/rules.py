@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpay.functions.rates import rule_rate
-from fleetpay.operators.joins import checked_broadcast, lookup_join
+from fleetpay.operators.joins import lookup_join
 
 DELIVERY_CATEGORY = "Delivery Payout"
 
@@ -27,34 +27,53 @@ def delivery_rules(rules: DataFrame) -> DataFrame:
     """Delivery rules whose amount parses, with rule_id, condition and rate."""
     return (
         parse_rule_amounts(rules)
-        .where((F.col("category") == DELIVERY_CATEGORY) & F.col("rate").isNotNull())
+        .where(f"category = '{DELIVERY_CATEGORY}' AND rate IS NOT NULL")
         .select("rule_id", "condition_text", "rate")
     )
 
 
+def condition_substrings(candidates: DataFrame) -> DataFrame:
+    """Every non-empty substring of each rule condition, as ``zone`` beside the rule.
+
+    A condition of n characters yields n(n+1)/2 rows; rule conditions are
+    short phrases, so the table stays small and its size depends only on the
+    rule sheet, never on the sheets being priced.
+    """
+    return (
+        candidates.where("length(condition_text) > 0")
+        .selectExpr("rule_id", "rate", "condition_text", "explode(sequence(1, length(condition_text))) AS _start")
+        .selectExpr("*", "explode(sequence(1, length(condition_text) - _start + 1)) AS _length")
+        .selectExpr("rule_id", "rate", "substring(condition_text, _start, _length) AS zone")
+        .dropDuplicates(["rule_id", "zone"])
+    )
+
+
+def zone_rules(rules: DataFrame) -> DataFrame:
+    """Every zone text that some delivery rule pays for, with the rule that wins it.
+
+    A zone text gets a rate only when it is a substring of a delivery rule's
+    condition, so the lookup is keyed by those substrings: one row per
+    substring with the lowest-id parseable rule containing it. Texts not in
+    the table get rate 0. Built from the rule sheet alone.
+    """
+    return (
+        condition_substrings(delivery_rules(rules))
+        .groupBy("zone")
+        .agg(F.expr("min_by(named_struct('rule_id', rule_id, 'rate', rate), rule_id)").alias("_best"))
+        .selectExpr("zone", "_best.rule_id AS rule_id", "CAST(_best.rate AS BIGINT) AS zone_rate")
+    )
+
+
 def zone_rate_table(zones: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per distinct non-NULL zone text: the delivery rule it gets and its rate.
+    """One row per distinct non-NULL zone text in ``zones``: the delivery rule it gets and its rate.
 
     A zone gets the lowest-id delivery rule whose condition contains the zone
     text (case-sensitive substring) and whose amount parses; no such rule gives
-    ``rule_id`` NULL and ``zone_rate`` 0. The theta join runs over distinct zone
-    texts only, against the broadcast rule sheet; the fact rows never meet it.
+    ``rule_id`` NULL and ``zone_rate`` 0.
     """
     distinct_zones = zones.select("zone").where(F.col("zone").isNotNull()).distinct()
-    matched = distinct_zones.join(
-        checked_broadcast(delivery_rules(rules), MAX_RULES, "delivery rules"),
-        F.col("condition_text").contains(F.col("zone")),
-        "left",
-    )
-    best = F.min_by(F.struct("rule_id", "rate"), "rule_id")
-    return (
-        matched.groupBy("zone")
-        .agg(best.alias("_best"))
-        .select(
-            "zone",
-            F.col("_best.rule_id").alias("rule_id"),
-            F.coalesce(F.col("_best.rate"), F.lit(0)).cast("bigint").alias("zone_rate"),
-        )
+    return lookup_join(distinct_zones, zone_rules(rules), "zone", "left").select(
+        "zone", "rule_id", F.coalesce("zone_rate", F.lit(0)).cast("bigint").alias("zone_rate")
     )
 
 
@@ -64,18 +83,20 @@ def attach_zone_rate(
     column: str = "zone_rate",
     zones: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``column``: the zone rate of each row's zone (NULL when the zone is NULL).
-
-    ``zones`` is any DataFrame with a ``zone`` column covering the sheets'
-    zones (by default the sheets themselves); pass the raw scan's typed zone
-    to keep the lookup off the de-duplication plan. The lookup table has one
-    row per distinct zone text. It is broadcast only after its row count is
-    checked; a larger one is joined by shuffle, with adaptive execution
-    splitting the hot zones.
+    """Add ``column``: the zone rate of each row's zone (NULL when the zone is NULL, else 0 if unpaid).
+
+    The lookup table comes from the rule sheet alone (:func:`zone_rules`); it
+    is broadcast after its row count is checked and joined by shuffle beyond
+    that, with adaptive execution splitting hot zones. ``zones`` is accepted
+    for callers that name the zone texts explicitly; the lookup does not need
+    it.
     """
-    source = sheets if zones is None else zones
-    table = zone_rate_table(source, rules).select("zone", F.col("zone_rate").alias(column))
-    return lookup_join(sheets, table, "zone")
+    table = zone_rules(rules).selectExpr("zone", f"zone_rate AS `_{column}`")
+    joined = lookup_join(sheets, table, "zone", "left")
+    keep = [f"`{c}`" for c in joined.columns if c != f"_{column}"]
+    return joined.selectExpr(
+        *keep, f"CASE WHEN zone IS NOT NULL THEN CAST(coalesce(`_{column}`, 0) AS BIGINT) END AS `{column}`"
+    )
 
 
 # Constants of the pay formula and the rule category each may be read from.

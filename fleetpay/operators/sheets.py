@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpay.functions.cells import (
-    count_from_present,
-    decimal_from_present,
-    present_text,
-    text_value,
+    count_from_present_sql,
+    decimal_from_present_sql,
+    present_text_sql,
+    text_value_sql,
 )
 from fleetpay.schema import (
     COUNT_COLUMNS,
@@ -34,13 +34,14 @@ from fleetpay.schema import (
 )
 
 
-def _typed(column: str, text):
+def _typed_sql(column: str) -> str:
+    present = f"_p_{column}"
     if column in COUNT_COLUMNS:
-        return count_from_present(text)
+        return count_from_present_sql(present)
     if column in MEASURE_COLUMNS:
-        return decimal_from_present(text, 12, 2)
+        return decimal_from_present_sql(present, 12, 2)
     if column in MONEY_COLUMNS:
-        return decimal_from_present(text, 18, 2)
+        return decimal_from_present_sql(present, 18, 2)
     raise ValueError(column)
 
 
@@ -53,32 +54,27 @@ def type_sheets(raw: DataFrame) -> DataFrame:
     whose text did not parse, in sheet order. Values are not range-checked.
     Columns other than the sheet's pass through after the typed ones.
 
-    Two projections: the first trims each cell once, the second parses the
-    trimmed text, so no trim is evaluated twice.
+    Three projections: the first trims each cell once, the second parses the
+    trimmed text, the third assembles the row, so no trim is evaluated twice.
     """
     extra = [c for c in raw.columns if c not in RAW_SHEET_COLUMNS]
-    trimmed_cells = raw.select(
-        *[c for c in raw.columns if c not in NUMERIC_COLUMNS],
-        *[present_text(F.col(c)).alias(f"_p_{c}") for c in NUMERIC_COLUMNS],
-    )
-    typed = {c: _typed(c, F.col(f"_p_{c}")) for c in NUMERIC_COLUMNS}
-    with_values = trimmed_cells.select(
-        "*", *[typed[c].alias(f"_v_{c}") for c in NUMERIC_COLUMNS]
-    )
-    flags = F.array(
-        *[F.when(F.col(f"_p_{c}").isNotNull() & F.col(f"_v_{c}").isNull(), F.lit(c)) for c in NUMERIC_COLUMNS]
+    trimmed_cells = raw.selectExpr(
+        *[f"`{c}`" for c in raw.columns if c not in NUMERIC_COLUMNS],
+        *[f"{present_text_sql(c)} AS `_p_{c}`" for c in NUMERIC_COLUMNS],
     )
+    with_values = trimmed_cells.selectExpr("*", *[f"{_typed_sql(c)} AS `_v_{c}`" for c in NUMERIC_COLUMNS])
+    flags = ", ".join(f"CASE WHEN `_p_{c}` IS NOT NULL AND `_v_{c}` IS NULL THEN '{c}' END" for c in NUMERIC_COLUMNS)
     # array_except (unlike a lambda filter) keeps the projection in generated code.
-    bad = F.array_except(flags, F.array(F.lit(None).cast("string")))
+    bad = f"array_except(array({flags}), array(CAST(NULL AS STRING))) AS bad_fields"
     exprs = []
     for c in RAW_SHEET_COLUMNS:
         if c in TEXT_COLUMNS:
-            exprs.append(text_value(F.col(c)).alias(c))
-        elif c in typed:
-            exprs.append(F.col(f"_v_{c}").alias(c))
+            exprs.append(f"{text_value_sql(c)} AS `{c}`")
+        elif c in NUMERIC_COLUMNS:
+            exprs.append(f"`_v_{c}` AS `{c}`")
         else:
-            exprs.append(F.col(c))
-    return with_values.select(*exprs, bad.alias("bad_fields"), *extra)
+            exprs.append(f"`{c}`")
+    return with_values.selectExpr(*exprs, bad, *[f"`{c}`" for c in extra])
 
 
 def distinct_sheets(raw: DataFrame) -> DataFrame:
@@ -110,22 +106,15 @@ def sheet_versions(raw: DataFrame) -> DataFrame:
     row of the month is current, and a second window over the same partitions
     counts the distinct submissions.
     """
-    by_month = Window.partitionBy("partner_id", "period")
-    newest = by_month.orderBy(*_newest_first())
-    ranked = raw.select(
-        "*",
-        F.row_number().over(newest).alias("_rank"),
-        F.lag("sheet_id").over(newest).alias("_previous_id"),
-    )
-    distinct = ranked.where(
-        F.col("_previous_id").isNull() | (F.col("_previous_id") != F.col("sheet_id"))
-    ).drop("_previous_id")
-    return (
-        type_sheets(distinct)
-        .withColumn("is_current", F.col("_rank") == 1)
-        .withColumn("versions", F.count(F.lit(1)).over(by_month))
-        .drop("_rank")
+    month = "PARTITION BY partner_id, period"
+    newest = f"({month} ORDER BY submitted_at DESC NULLS LAST, sheet_id DESC)"
+    ranked = raw.selectExpr(
+        "*", f"row_number() OVER {newest} AS _rank", f"lag(sheet_id) OVER {newest} AS _previous_id"
     )
+    distinct = ranked.where("_previous_id IS NULL OR _previous_id <> sheet_id")
+    typed = type_sheets(distinct)
+    keep = [f"`{c}`" for c in typed.columns if c not in ("_rank", "_previous_id")]
+    return typed.selectExpr(*keep, "_rank = 1 AS is_current", f"count(1) OVER ({month}) AS versions")
 
 
 def current_sheets(raw: DataFrame) -> DataFrame:

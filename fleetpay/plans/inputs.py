@@ -57,7 +57,7 @@ class Inputs:
     @cached_property
     def zones(self) -> DataFrame:
         """Typed zone texts straight from the raw scan, for the zone-rate lookup."""
-        return self.raw_sheets.select(text_value(F.col("zone")).alias("zone"))
+        return self.raw_sheets.select(text_value("zone").alias("zone"))
 
     @cached_property
     def ledger_all(self) -> DataFrame:

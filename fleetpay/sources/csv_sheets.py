@@ -40,3 +40,22 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         *[F.col(f"`{header_of[f.name]}`").cast(f.dataType).alias(f.name) for f in RAW_SHEET_SCHEMA.fields]
     )
+
+
+# Headers of a rule sheet kept as CSV, mapped to column names.
+RULE_HEADERS = {"Category": "category", "Condition": "condition_text", "Amount (₹)": "amount_text", "Notes": "notes"}
+
+
+def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A rule sheet kept as one small CSV file, numbered in file order as ``rule_id``.
+
+    A rule sheet is a short, hand-kept file: it is read as one partition, so
+    Spark's row ids follow the file's line order.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).csv(path).coalesce(1)
+    named = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in RULE_HEADERS.items() if h in raw.columns])
+    if "notes" not in named.columns:
+        named = named.withColumn("notes", F.lit(None).cast("string"))
+    return named.select(
+        F.monotonically_increasing_id().alias("rule_id"), "category", "condition_text", "amount_text", "notes"
+    )

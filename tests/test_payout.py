@@ -167,3 +167,23 @@ def test_line_items_sum_to_totals(spark, sf):
     ok = ledger.where("status = 'ok'").join(sums, "sheet_id", "left")
     assert ok.where(F.coalesce("s", F.lit(0)) != F.col("total_payout")).count() == 0
     assert ledger.count() == inputs.raw_sheets.dropDuplicates(["sheet_id"]).count()
+
+
+def test_zone_rates_match_a_scan_of_the_rules(spark, sf):
+    import re
+
+    from fleetpay.operators import rules as rule_ops
+    from fleetpay.plans.inputs import Inputs
+
+    inputs = Inputs(spark, sf("0.01"))
+    got = {r.zone: (r.rule_id, r.zone_rate) for r in rule_ops.zone_rate_table(inputs.zones, inputs.rules).collect()}
+    rules = sorted(inputs.rules.collect(), key=lambda r: r.rule_id)
+    for zone, (rule_id, rate) in got.items():
+        expected = (None, 0)
+        for r in rules:
+            m = re.search("₹([0-9]+)", r.amount_text or "")
+            if r.category == "Delivery Payout" and m and zone in r.condition_text:
+                expected = (r.rule_id, int(m.group(1)))
+                break
+        assert (rule_id, rate) == expected, zone
+    assert len(got) == inputs.zones.where("zone IS NOT NULL").distinct().count()

@@ -101,3 +101,30 @@ def test_rank_ties_share_and_nulls_last(spark):
     )
     ranked = {r.sheet_id: r.rank for r in questions.rank_partners(data).collect()}
     assert ranked == {2: 1, 3: 1, 1: 3, 5: 4, 4: 5}
+
+
+def test_rules_csv_keeps_file_order(spark, scratch):
+    path = f"{scratch}/rules.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Category,Condition,Amount (₹),Notes\n")
+        f.write("Delivery Payout,Zone B,₹20 per delivery,-\n")
+        f.write('Delivery Payout,Zone A,"₹1,000 per delivery",typo\n')
+        f.write("Salary Advance,If salary advance taken,(Amount) deducted,\n")
+    from fleetpay.sources.csv_sheets import read_rules_csv
+
+    rows = read_rules_csv(spark, path).orderBy("rule_id").collect()
+    assert [r.condition_text for r in rows] == ["Zone B", "Zone A", "If salary advance taken"]
+    assert rows[1].amount_text == "₹1,000 per delivery" and rows[2].notes is None
+
+
+def test_text_summary_matches_pandas(spark, sf):
+    base = sf("0.001")
+    raw = spark.read.parquet(os.path.join(base, "delivery_sheets.parquet"))
+    got = {r.column: r for r in profile.text_summary(raw, ["zone", "package_type"]).collect()}
+    pdf = pq.read_table(os.path.join(base, "delivery_sheets.parquet")).to_pandas()
+    for c in ["zone", "package_type"]:
+        counts = pdf[c].dropna().value_counts()
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0]
+        assert (got[c]["count"], got[c]["unique"], got[c]["top"], got[c]["freq"]) == (
+            counts.sum(), len(counts), best[0], best[1]
+        )
