@@ -59,13 +59,18 @@ def sheet_findings(sheets: DataFrame, with_duplicate_names: bool = True) -> Data
 def validate_sheets(current: DataFrame, rules: DataFrame) -> DataFrame:
     """Problems of current sheets before pay is computed; a clean sheet yields no rows.
 
-    Shared names are counted with a window over (period, name); a partner has
-    one current sheet per month, so the count is the number of partners.
+    Shared names are counted per (period, name) by an aggregate with map-side
+    partial counts (a partner has one current sheet per month, so the count is
+    the number of partners); only shared names are joined back, so a very
+    common name never gathers its rows in one task.
     """
-    same_name = Window.partitionBy("period", "name")
-    flagged = exact_zone_flag(current, rules).withColumn(
-        "_name_partners", F.when(F.col("name").isNotNull(), F.count(F.lit(1)).over(same_name))
+    shared = (
+        current.where(F.col("name").isNotNull())
+        .groupBy("period", "name")
+        .agg(F.count(F.lit(1)).alias("_name_partners"))
+        .where("_name_partners > 1")
     )
+    flagged = lookup_join(exact_zone_flag(current, rules), shared, ["period", "name"], "left")
     return sheet_findings(flagged).select("sheet_id", "partner_id", "period", "column", "problem")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fleetpay.plans import jobs
@@ -51,6 +53,13 @@ def test_matches_reference(spark, sf, name, job, sql):
     assert_same_rows(got, duck(base, sql))
 
 
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_on_odd_rows(spark, data_dir, name, job, sql):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    base = os.path.join(data_dir, "odd")
+    assert_same_rows(job(spark, base).collect(), duck(base, sql))
+
+
 def test_distinct_partner_estimate_within_five_percent(spark, sf):
     base = sf("0.01")
     exact = {r[0]: r for r in duck(base, ref.HUB_PARTNER_COUNTS_SQL)}

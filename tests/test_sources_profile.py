@@ -128,3 +128,16 @@ def test_text_summary_matches_pandas(spark, sf):
         assert (got[c]["count"], got[c]["unique"], got[c]["top"], got[c]["freq"]) == (
             counts.sum(), len(counts), best[0], best[1]
         )
+
+
+def test_bucketed_rank_equals_window_rank(spark, sf):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from fleetpay.plans.inputs import Inputs
+
+    ledger = Inputs(spark, sf("0.01")).current_ledger
+    got = {r.sheet_id: r.rank for r in questions.rank_partners(ledger, buckets=8).collect()}
+    w = Window.partitionBy("period", "zone").orderBy(F.col("total_payout").desc_nulls_last())
+    want = {r.sheet_id: r.rank for r in ledger.select("sheet_id", F.rank().over(w).alias("rank")).collect()}
+    assert got == want
