@@ -111,7 +111,8 @@ def summary_stats(df: DataFrame, columns: list[str], exact: bool = True, accurac
 
     One global aggregate computes every statistic of every column (partial
     aggregation on each partition, one small merge). Exact quartiles
-    interpolate linearly between order statistics; ``exact=False`` uses
+    interpolate linearly between order statistics and spread each column over
+    many tasks (:mod:`fleetpay.operators.quantiles`); ``exact=False`` uses
     Spark's quantile sketch instead, whose rank error is at most
     count / ``accuracy``.
     """
@@ -119,7 +120,7 @@ def summary_stats(df: DataFrame, columns: list[str], exact: bool = True, accurac
     for c in columns:
         x = F.col(c).cast(T.DoubleType())
         if exact:
-            q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+            q = F.array(F.lit(None), F.lit(None), F.lit(None)).cast("array<double>")
         else:
             q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
         aggs.append(
@@ -134,7 +135,21 @@ def summary_stats(df: DataFrame, columns: list[str], exact: bool = True, accurac
             )
         )
     one_row = df.agg(F.array(*aggs).alias("_stats"))
-    return one_row.select(F.inline("_stats")).select(
+    stats = one_row.select(F.inline("_stats"))
+    if exact:
+        from fleetpay.operators.joins import lookup_join_null_safe
+        from fleetpay.operators.quantiles import exact_percentiles
+
+        cells = df.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(T.DoubleType()).alias("value")) for c in columns])
+            ).alias("_cell")
+        ).select("_cell.column", "_cell.value")
+        quartiles = exact_percentiles(cells, ["column"], "value", [0.25, 0.5, 0.75]).select(
+            "column", F.array("p_0", "p_1", "p_2").alias("_exact")
+        )
+        stats = lookup_join_null_safe(stats, quartiles, ["column"], "left").withColumn("_q", F.col("_exact"))
+    return stats.select(
         "column",
         "count",
         "mean",

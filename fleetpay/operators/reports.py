@@ -112,13 +112,22 @@ PERCENTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 def payout_percentiles(df: DataFrame, by: str = "zone", exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per group: sheets, mean, and the 10/25/50/75/90th percentiles of total_payout.
 
-    Exact percentiles interpolate linearly at p × (n − 1); the approximate ones
+    Exact percentiles interpolate linearly at p × (n − 1) and spread each zone
+    over many tasks (:mod:`fleetpay.operators.quantiles`); the approximate ones
     come from Spark's quantile sketch with rank error at most n / ``accuracy``.
     """
     x = F.col("total_payout").cast(T.DoubleType())
-    q = F.percentile(x, F.array(*[F.lit(p) for p in PERCENTILES])) if exact else F.percentile_approx(x, PERCENTILES, accuracy)
-    per = df.groupBy(by).agg(F.count(F.lit(1)).alias("sheets"), F.avg(x).alias("mean"), q.alias("_q"))
     names = ["p10", "p25", "p50", "p75", "p90"]
+    if exact:
+        from fleetpay.operators.joins import lookup_join_null_safe
+        from fleetpay.operators.quantiles import exact_percentiles
+
+        per = df.groupBy(by).agg(F.count(F.lit(1)).alias("sheets"), F.avg(x).alias("mean"))
+        points = exact_percentiles(df, [by], "total_payout", PERCENTILES).drop("n")
+        joined = lookup_join_null_safe(per, points, [by], "left")
+        return joined.select(by, "sheets", "mean", *[F.col(f"p_{i}").alias(n) for i, n in enumerate(names)])
+    q = F.percentile_approx(x, PERCENTILES, accuracy)
+    per = df.groupBy(by).agg(F.count(F.lit(1)).alias("sheets"), F.avg(x).alias("mean"), q.alias("_q"))
     return per.select(by, "sheets", "mean", *[F.col("_q")[i].cast(T.DoubleType()).alias(n) for i, n in enumerate(names)])
 
 
