@@ -137,7 +137,9 @@ def test_bucketed_rank_equals_window_rank(spark, sf):
     from fleetpay.plans.inputs import Inputs
 
     ledger = Inputs(spark, sf("0.01")).current_ledger
-    got = {r.sheet_id: r.rank for r in questions.rank_partners(ledger, buckets=8).collect()}
+    got = {r.sheet_id: r.rank for r in questions.bucketed_rank(
+        ledger.select("period", "zone", "sheet_id", F.col("total_payout").cast("double").alias("value")),
+        ["period", "zone"], "value", 8).collect()}
     w = Window.partitionBy("period", "zone").orderBy(F.col("total_payout").desc_nulls_last())
     want = {r.sheet_id: r.rank for r in ledger.select("sheet_id", F.rank().over(w).alias("rank")).collect()}
     assert got == want
