@@ -166,11 +166,12 @@ def rule_driven_ledger(
 ) -> DataFrame:
     """The ledger with the five formula constants read from the rule sheet.
 
-    Each constant is a scalar subquery over the rule sheet, evaluated once per
-    query and inlined into the ledger projection: no join, no shuffle.
+    The five constants are one struct-valued scalar subquery over the rule
+    sheet, evaluated once per query and inlined into the ledger projection:
+    no join, no shuffle.
     """
-    constants = rule_constants(rules)
-    rates = {k: constants.select(k).scalar() for k in DEFAULT_RATES}
+    constants = rule_constants(rules).select(F.struct(*DEFAULT_RATES).alias("c")).scalar()
+    rates = {k: constants[k] for k in DEFAULT_RATES}
     with_rate = attach_zone_rate(versions, rules, zones=zones)
     keep = [c for c in with_rate.columns if c != "zone_rate"]
     with_constants = with_rate.withColumns({f"_rate_{k}": v for k, v in rates.items()})
