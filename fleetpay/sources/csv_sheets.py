@@ -59,3 +59,28 @@ def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     return named.select(
         F.monotonically_increasing_id().alias("rule_id"), "category", "condition_text", "amount_text", "notes"
     )
+
+
+def read_deliveries_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery facts kept as a CSV of the thirteen sheet headers only, shaped as raw sheets.
+
+    Files without ids or months get ``sheet_id`` and ``partner_id`` from Spark's
+    increasing row id (each row is its own partner and sheet; ids follow line
+    order within a file), NULL ``period`` and ``submitted_at``. Every cell
+    stays text, so :func:`fleetpay.operators.sheets.type_sheets` and the
+    ledger apply unchanged.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    missing = [h for h in SOURCE_HEADERS.values() if h not in raw.columns]
+    if missing:
+        raise ValueError(f"deliveries CSV lacks columns: {missing}")
+    row_id = F.monotonically_increasing_id()
+    exprs = []
+    for f in RAW_SHEET_SCHEMA.fields:
+        if f.name in SOURCE_HEADERS:
+            exprs.append(F.col(f"`{SOURCE_HEADERS[f.name]}`").alias(f.name))
+        elif f.name in ("sheet_id", "partner_id"):
+            exprs.append(row_id.alias(f.name))
+        else:
+            exprs.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return raw.select(*exprs)

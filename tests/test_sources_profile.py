@@ -143,3 +143,25 @@ def test_bucketed_rank_equals_window_rank(spark, sf):
     w = Window.partitionBy("period", "zone").orderBy(F.col("total_payout").desc_nulls_last())
     want = {r.sheet_id: r.rank for r in ledger.select("sheet_id", F.rank().over(w).alias("rank")).collect()}
     assert got == want
+
+
+def test_deliveries_csv_feeds_the_ledger(spark, scratch):
+    from decimal import Decimal
+
+    from fleetpay.operators.ledger import ledger_with_inputs
+    from fleetpay.operators.sheets import sheet_versions
+    from fleetpay.sources.csv_sheets import read_deliveries_csv
+    from tests.rows import rules_df
+
+    # A made-up two-row sheet in the thirteen-header layout.
+    path = f"{scratch}/deliveries.csv"
+    header = ",".join(SOURCE_HEADERS[c] for c in ["name", "deliveries", "distance_km", "zone", "shift_hours", "rating",
+                                                  "peak_deliveries", "undelivered", "package_type", "damaged_items",
+                                                  "late_minutes", "advance", "fixed_salary"])
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(header + "\n")
+        f.write("Asha Rao,28,85.3,Zone B,8,4,15,1,Standard,0,10,1500,25000\n")
+        f.write("Ravi K,30,92.8,Zone B,9,5,18,0,Fragile,1,5,1200,26000\n")
+    raw = read_deliveries_csv(spark, path)
+    ledger = ledger_with_inputs(sheet_versions(raw), rules_df(spark)).collect()
+    assert sorted(r.total_payout for r in ledger) == [Decimal("24390.90"), Decimal("25668.40")]
