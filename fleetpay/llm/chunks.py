@@ -1,0 +1,41 @@
+"""Cutting a text where a byte-level BPE vocabulary never merges across.
+
+The split pattern of these vocabularies attaches one leading space to the word after it. A space
+followed by anything but white space therefore always starts a new piece, so texts can be encoded
+chunk by chunk and the ids of repeated chunks remembered.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+_ODD_SPACE = re.compile(r" (?=\s|\Z)")
+_CHUNK_START = re.compile(r" (?=\S)")
+
+
+def chunks(text: str) -> list[str]:
+    """The chunks of a text: the first as it stands, each later one without its leading space."""
+    return _CHUNK_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
+
+
+class ChunkCache:
+    """Remembers the encoded bytes of chunks; emptied when it holds ``limit`` of them.
+
+    ``encode`` turns a list of strings into a list of byte strings (ids as little-endian uint32).
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
+        self.encode, self.limit, self.known = encode, limit, {}
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text, as little-endian uint32 bytes."""
+        parts = [chunks(t) for t in texts]
+        if len(self.known) > self.limit:
+            self.known = {}
+        new = {c for p in parts for c in p[1:]}.difference(self.known)
+        new = list(new)
+        self.known.update(zip(new, self.encode([" " + c for c in new]), strict=True))
+        firsts = self.encode([p[0] for p in parts])
+        get = self.known.__getitem__
+        return [first + b"".join(map(get, p[1:])) for first, p in zip(firsts, parts, strict=True)]
