@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fleetpay.llm.byte_bpe import decode_ids, encode_text
 from fleetpay.llm.chat_format import format_conversations, loss_texts, read_turns
 from fleetpay.llm.line_dedup import drop_shared_lines
+from fleetpay.llm.token_blocks import read_token_blocks, write_token_blocks
+from fleetpay.session import run_folder
 
 
 def _documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -52,3 +54,15 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_block_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ids of all documents as compressed block files, read them back and sum them up."""
+    path = run_folder(spark, "token-blocks")
+    write_token_blocks(_documents(spark, base_dir, "doc_id", "text"), path)
+    return read_token_blocks(spark, path).select(
+        "doc_id",
+        "start",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
