@@ -5,12 +5,17 @@ Each function takes ``(spark, base_dir)``, or the DataFrame it works on, and cov
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpay.llm.byte_bpe import decode_ids, encode_text
 from fleetpay.llm.chat_format import format_conversations, loss_texts, read_turns
+from fleetpay.llm.decontaminate import mark_contamination
+from fleetpay.llm.fingerprint import fingerprint, likeness
+from fleetpay.llm.language import identify_language, learn_languages
 from fleetpay.llm.line_dedup import drop_shared_lines
+from fleetpay.llm.quality import PASSING_SCORE, fit_rules, score_quality
+from fleetpay.llm.simhash import near_duplicates
 from fleetpay.llm.token_blocks import read_token_blocks, write_token_blocks
 from fleetpay.session import run_folder
 
@@ -19,6 +24,11 @@ def _documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet").select(*columns)
 
 
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A fifth of all documents, by checksum of the id, is kept from training."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations, read turns and trained text back and report their checksums."""
     done = format_conversations(turns, parts="text").select(
@@ -66,3 +76,60 @@ def token_block_checksums(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which benchmark items occur in each document, and how much of it they cover."""
+    docs = _documents(spark, base_dir, "doc_id", "text")
+    found = mark_contamination(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "contamination.n_words",
+        "contamination.n_hit",
+        F.size("contamination.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("contamination.items", ","), 256).alias("items_sha256"),
+        "contamination.contaminated",
+    )
+
+
+def fingerprint_digests(docs: DataFrame) -> DataFrame:
+    """Fingerprints of texts, their edited copies and their neighbours (``text``, ``edited``, ``next_text``)."""
+    marked = docs.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        fingerprint(F.col("next_text")).alias("next_fingerprint"),
+    )
+    return marked.withColumns(
+        {
+            "near_edited": likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
+            "near_next": likeness(F.col("fingerprint"), F.col("next_fingerprint")),
+        }
+    ).drop("next_fingerprint")
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    found = near_duplicates(_documents(spark, base_dir, "doc_id", "text"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the quality of every document by rules learned from the labelled ones."""
+    docs = _documents(spark, base_dir, "doc_id", "text")
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~_held_out())
+    scored = score_quality(docs, fit_rules(docs, labels), into="score")
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= PASSING_SCORE).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main language of every document, learned from those with a language."""
+    docs = _documents(spark, base_dir, "doc_id", "text", "lang")
+    found = identify_language(docs.drop("lang"), learn_languages(docs.where(~_held_out())))
+    return found.select(
+        "doc_id", _held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.shares"
+    )
