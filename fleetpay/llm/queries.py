@@ -15,6 +15,7 @@ from fleetpay.llm.fingerprint import fingerprint, likeness
 from fleetpay.llm.language import identify_language, learn_languages
 from fleetpay.llm.line_dedup import drop_shared_lines
 from fleetpay.llm.quality import PASSING_SCORE, fit_rules, score_quality
+from fleetpay.llm.repeated_text import remove_repeated_text
 from fleetpay.llm.simhash import near_duplicates
 from fleetpay.llm.token_blocks import read_token_blocks, write_token_blocks
 from fleetpay.session import run_folder
@@ -133,3 +134,15 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", _held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.shares"
     )
+
+
+def repeated_text_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    done = remove_repeated_text(_documents(spark, base_dir, "doc_id", "text"))
+    return done.select(
+        "doc_id",
+        "deduplicated.n_bytes",
+        "deduplicated.n_removed",
+        F.size("deduplicated.spans").cast("long").alias("n_spans"),
+        F.sha2("deduplicated.kept", 256).alias("kept_sha256"),
+    )
