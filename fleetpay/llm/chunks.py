@@ -20,21 +20,25 @@ def chunks(text: str) -> list[str]:
 
 
 class ChunkCache:
-    """Remembers the encoded bytes of chunks; emptied when it holds ``limit`` of them.
+    """Remembers the encoded bytes of chunks.
 
     ``encode`` turns a list of strings into a list of byte strings (ids as little-endian uint32).
+    Chunks met since the last turn-over are kept, and those of the time before while still in use: at
+    most ``2 * limit`` and one call's chunks.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
-        self.encode, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 250_000):
+        self.encode, self.limit, self.known, self.past = encode, limit, {}, {}
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, as little-endian uint32 bytes."""
         parts = [chunks(t) for t in texts]
         if len(self.known) > self.limit:
-            self.known = {}
+            self.known, self.past = {}, self.known
         new = {c for p in parts for c in p[1:]}.difference(self.known)
-        new = list(new)
+        again = new.intersection(self.past)
+        self.known.update(zip(again, map(self.past.__getitem__, again), strict=True))
+        new = list(new - again)
         self.known.update(zip(new, self.encode([" " + c for c in new]), strict=True))
         firsts = self.encode([p[0] for p in parts])
         get = self.known.__getitem__
