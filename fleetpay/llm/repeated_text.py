@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
-SEED = 16
+SEED = 8
 SPREAD = LENGTH - SEED + 1  # seeds in a string
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 2_500_000
 BUCKET_BYTES = 4_000_000  # of text; contexts take about four times as much
 NO_ID = -(1 << 63)
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, so that they have an inverse modulo 2**64
@@ -167,8 +167,10 @@ def _deal(n_buckets: int):
             own = order[a:b]
             count = found["strings"][own]
             text = data[_ranges(found["place"][own], count + LENGTH - 1)]
-            head = [found["doc"][own].astype("<i8"), found["start"][own].astype("<i8"), count.astype("<i8")]
-            rows.append((int(bucket[own[0]]), len(own), compress(b"".join(x.tobytes() for x in [*head, text])), b""))
+            # Steps between neighbours are small numbers, which compress well.
+            head = [np.diff(found[c][own], prepend=0).astype("<i8").tobytes() for c in ("doc", "start")]
+            head.append(count.astype(np.uint8).tobytes())
+            rows.append((int(bucket[own[0]]), len(own), compress(b"".join([*head, text.tobytes()])), b""))
         if len(spans):
             rows.append((int(docs[0] % n_buckets), 0, b"", spans.astype("<i8").tobytes()))
         kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
@@ -202,8 +204,10 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads, texts = [], []
         for n, packed in rows:
             raw = zstandard.ZstdDecompressor().decompress(packed)
-            heads.append(np.frombuffer(raw, "<i8", 3 * n).reshape(3, n))
-            texts.append(np.frombuffer(raw, np.uint8, offset=24 * n))
+            steps = np.frombuffer(raw, "<i8", 2 * n).reshape(2, n)
+            count = np.frombuffer(raw, np.uint8, n, offset=16 * n).astype(np.int64)
+            heads.append(np.concatenate([np.cumsum(steps, axis=1), count[None]]))
+            texts.append(np.frombuffer(raw, np.uint8, offset=17 * n))
         return _span_batch(earlier_matches(*np.concatenate(heads, axis=1), np.concatenate(texts)))
 
     held, bucket = [], None
