@@ -55,7 +55,8 @@ class Route:
 def measure_of(question: str) -> str:
     """The measure a question is about; pay when none is named."""
     q = question.lower()
-    hits = [(q.find(word), column) for word, column in MEASURE_WORDS.items() if word in q]
+    found = [(re.search(rf"\b{re.escape(word)}", q), column) for word, column in MEASURE_WORDS.items()]
+    hits = [(match.start(), column) for match, column in found if match]
     return min(hits)[1] if hits else "total_payout"
 
 
@@ -66,6 +67,11 @@ def route(question: str) -> Route:
     quoted = re.search(r"['\"]([^'\"]+)['\"]", question)
     if quoted and re.search(r"\bpaid\b|\bpay\b|\bearn", q):
         return Route("partner", metric, name=quoted.group(1))
+    owner = re.search(r"\b([A-Z][\w-]*(?: [A-Z][\w-]*)*)['’]s (?:total )?(?:pay|payout|salary|earnings)\b", question)
+    if owner and owner.group(1) not in ("What", "Who", "How"):
+        # "Calculate John's payout": the verb that opens a question is no name.
+        name = re.sub(r"^(?:Calculate|Show|Compute|Explain|Give|Find) ", "", owner.group(1))
+        return Route("partner", metric, name=name)
     k_match = re.search(r"\b(top|best|highest|bottom|worst|lowest)\s+(\d+)", q)
     if k_match or re.search(r"\b(top|best|highest|bottom|worst|lowest)\b", q):
         k = int(k_match.group(2)) if k_match else 10
@@ -84,26 +90,23 @@ def ask_question(current_ledger: DataFrame, question: str, explain_rows: int = 3
     partner questions.
     """
     r = route(question)
-    statements = current_ledger.select("sheet_id", "name", explain.statement_column().alias("statement"))
+    measured = "sum" if re.search(r"\b(total|sum|overall)\b", question.lower()) else "avg"
+    statements = current_ledger.select("sheet_id", explain.statement_column().alias("statement"))
     if r.kind == "partner":
         hits = current_ledger.where(F.col("name") == r.name).select(
             "sheet_id", "name", "period", F.col(r.metric).cast("double").alias("value")
         )
         in_order = Window.partitionBy("name").orderBy("period", "sheet_id")
         ranked = hits.withColumn("position", F.row_number().over(in_order))
-        answered = explain.explain_result(ranked, statements, None)
+        answered = ranked.join(statements, "sheet_id", "left")
         return answered.select(
             F.lit("partner").alias("answer_type"), "position",
             F.concat_ws(" ", "name", F.date_format("period", "yyyy-MM")).alias("key"), "value", "statement",
         )
     if r.kind == "top":
         top = questions.top_performers(current_ledger, r.metric, r.k, r.ascending)
-        answered = explain.explain_result(top, statements, explain_rows)
-        rest = top.where(F.col("position") > explain_rows).select(
-            *top.columns, F.lit(None).cast("bigint").alias("explained_sheet_id"), F.lit(None).cast("string").alias("statement")
-        )
-        both = answered.unionByName(rest)
-        return both.select(
+        explained = top.where(F.col("position") <= explain_rows).select("sheet_id").join(statements, "sheet_id")
+        return top.join(explained, "sheet_id", "left").select(
             F.lit("top").alias("answer_type"), "position",
             F.concat_ws(" ", "name", F.date_format("period", "yyyy-MM")).alias("key"), "value", "statement",
         )
@@ -111,11 +114,11 @@ def ask_question(current_ledger: DataFrame, question: str, explain_rows: int = 3
         stats = questions.group_metrics(current_ledger, "zone", [r.metric])
         return stats.select(
             F.lit("by_zone").alias("answer_type"), F.lit(None).cast("int").alias("position"),
-            F.coalesce("zone", F.lit("(none)")).alias("key"), F.col("avg").alias("value"),
+            F.coalesce("zone", F.lit("(none)")).alias("key"), F.col(measured).alias("value"),
             F.lit(None).cast("string").alias("statement"),
         )
     stats = questions.fleet_metrics(current_ledger, [r.metric])
     return stats.select(
         F.lit("fleet").alias("answer_type"), F.lit(None).cast("int").alias("position"),
-        F.col("metric").alias("key"), F.col("avg").alias("value"), F.lit(None).cast("string").alias("statement"),
+        F.col("metric").alias("key"), F.col(measured).alias("value"), F.lit(None).cast("string").alias("statement"),
     )

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpay.operators.joins import lookup_join
-from fleetpay.operators.rules import DELIVERY_CATEGORY, MAX_RULES, attach_zone_rate
+from fleetpay.operators.rules import DELIVERY_CATEGORY, attach_zone_rate
 from fleetpay.schema import ERROR_COLUMNS, MONEY_SUM, NUMERIC_COLUMNS, SOURCE_COLUMNS
 
 _FINDING = T.StructType([T.StructField("column", T.StringType()), T.StructField("problem", T.StringType())])
@@ -28,7 +27,7 @@ def exact_zone_flag(sheets: DataFrame, rules: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_exact_rule", F.lit(True))
     )
-    return lookup_join(sheets, conditions, "zone", "left", max_rows=MAX_RULES)
+    return sheets.join(conditions, "zone", "left")
 
 
 def sheet_findings(sheets: DataFrame, with_duplicate_names: bool = True) -> DataFrame:
@@ -70,7 +69,7 @@ def validate_sheets(current: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_name_partners"))
         .where("_name_partners > 1")
     )
-    flagged = lookup_join(exact_zone_flag(current, rules), shared, ["period", "name"], "left")
+    flagged = exact_zone_flag(current, rules).join(shared, ["period", "name"], "left")
     return sheet_findings(flagged).select("sheet_id", "partner_id", "period", "column", "problem")
 
 
@@ -171,7 +170,7 @@ def unpaid_sheets(current_ledger: DataFrame, payments: DataFrame) -> DataFrame:
 def hub_zone_mismatch(current: DataFrame, hubs: DataFrame, rules: DataFrame) -> DataFrame:
     """Current sheets whose typed zone differs from their hub's zone, and the delivery pay it moves."""
     hub_zone = hubs.select("hub_code", F.col("zone").alias("official_zone"))
-    with_hub = lookup_join(current, hub_zone, "hub_code", "inner")
+    with_hub = current.join(hub_zone, "hub_code", "inner")
     mismatched = with_hub.where(F.col("zone").isNull() | (F.col("zone") != F.col("official_zone")))
     zones = mismatched.select("zone").unionByName(mismatched.select(F.col("official_zone").alias("zone")))
     typed = attach_zone_rate(mismatched, rules, "_typed_rate", zones=zones)

@@ -137,7 +137,7 @@ def summary_stats(df: DataFrame, columns: list[str], exact: bool = True, accurac
     one_row = df.agg(F.array(*aggs).alias("_stats"))
     stats = one_row.select(F.inline("_stats"))
     if exact:
-        from fleetpay.operators.joins import lookup_join_null_safe
+        from fleetpay.operators.joins import join_null_safe
         from fleetpay.operators.quantiles import exact_percentiles
 
         cells = df.select(
@@ -148,7 +148,7 @@ def summary_stats(df: DataFrame, columns: list[str], exact: bool = True, accurac
         quartiles = exact_percentiles(cells, ["column"], "value", [0.25, 0.5, 0.75]).select(
             "column", F.array("p_0", "p_1", "p_2").alias("_exact")
         )
-        stats = lookup_join_null_safe(stats, quartiles, ["column"], "left").withColumn("_q", F.col("_exact"))
+        stats = join_null_safe(stats, quartiles, ["column"], "left").withColumn("_q", F.col("_exact"))
     return stats.select(
         "column",
         "count",

@@ -3,7 +3,7 @@
 Every report is a grouped aggregate with partial aggregation on each
 partition, so a hub filing a tenth of all sheets or a zone holding a third of
 them adds rows to a task's input, never a group to one task's memory. Lookups
-of hub data are size-checked broadcasts of the 48-row hub list.
+of hub data join the 48-row hub list.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpay.operators.joins import lookup_join
 from fleetpay.operators.ledger import COMPONENTS, component_amount
 from fleetpay.operators.rules import DEFAULT_RATES
 from fleetpay.schema import LEDGER_COMPONENT_COLUMNS, MONEY, MONEY_SUM
@@ -85,7 +84,7 @@ def hub_period_payout(current_ledger: DataFrame, hubs: DataFrame) -> DataFrame:
         F.avg(F.when(ok, F.col("total_payout")).cast(T.DoubleType())).alias("avg_payout"),
     )
     hub_info = hubs.select("hub_code", "hub_name", F.col("zone").alias("official_zone"))
-    return lookup_join(per, hub_info, "hub_code", "left").select(
+    return per.join(hub_info, "hub_code", "left").select(
         "hub_code", "period", "hub_name", "official_zone", "sheets", "partners", "error_rows", "total_payout", "avg_payout"
     )
 
@@ -119,12 +118,12 @@ def payout_percentiles(df: DataFrame, by: str = "zone", exact: bool = True, accu
     x = F.col("total_payout").cast(T.DoubleType())
     names = ["p10", "p25", "p50", "p75", "p90"]
     if exact:
-        from fleetpay.operators.joins import lookup_join_null_safe
+        from fleetpay.operators.joins import join_null_safe
         from fleetpay.operators.quantiles import exact_percentiles
 
         per = df.groupBy(by).agg(F.count(F.lit(1)).alias("sheets"), F.avg(x).alias("mean"))
         points = exact_percentiles(df, [by], "total_payout", PERCENTILES).drop("n")
-        joined = lookup_join_null_safe(per, points, [by], "left")
+        joined = join_null_safe(per, points, [by], "left")
         return joined.select(by, "sheets", "mean", *[F.col(f"p_{i}").alias(n) for i, n in enumerate(names)])
     q = F.percentile_approx(x, PERCENTILES, accuracy)
     per = df.groupBy(by).agg(F.count(F.lit(1)).alias("sheets"), F.avg(x).alias("mean"), q.alias("_q"))

@@ -1,7 +1,7 @@
 """The payout rule sheet: parsed rates, the zone-rate lookup and rule-driven constants.
 
 The rule sheet is ordered: the first matching rule (lowest ``rule_id``) wins.
-It is a short, hand-kept sheet, so it is broadcast after a size check.
+It is a short, hand-kept sheet that Spark can broadcast by its size.
 """
 
 from __future__ import annotations
@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpay.functions.rates import rule_rate
-from fleetpay.operators.joins import lookup_join
 
 DELIVERY_CATEGORY = "Delivery Payout"
 
-# Most rules a rule sheet may hold before it is no longer broadcast.
-MAX_RULES = 10_000
-
 
 def parse_rule_amounts(rules: DataFrame) -> DataFrame:
     """All rule columns as stored plus ``rate``, the rupee rate read from the amount text."""
@@ -72,7 +68,7 @@ def zone_rate_table(zones: DataFrame, rules: DataFrame) -> DataFrame:
     ``rule_id`` NULL and ``zone_rate`` 0.
     """
     distinct_zones = zones.select("zone").where(F.col("zone").isNotNull()).distinct()
-    return lookup_join(distinct_zones, zone_rules(rules), "zone", "left").select(
+    return distinct_zones.join(zone_rules(rules), "zone", "left").select(
         "zone", "rule_id", F.coalesce("zone_rate", F.lit(0)).cast("bigint").alias("zone_rate")
     )
 
@@ -85,14 +81,12 @@ def attach_zone_rate(
 ) -> DataFrame:
     """Add ``column``: the zone rate of each row's zone (NULL when the zone is NULL, else 0 if unpaid).
 
-    The lookup table comes from the rule sheet alone (:func:`zone_rules`); it
-    is broadcast after its row count is checked and joined by shuffle beyond
-    that, with adaptive execution splitting hot zones. ``zones`` is accepted
-    for callers that name the zone texts explicitly; the lookup does not need
-    it.
+    The lookup table comes from the rule sheet alone (:func:`zone_rules`).
+    ``zones`` is accepted for callers that name the zone texts; the lookup does
+    not need it.
     """
     table = zone_rules(rules).selectExpr("zone", f"zone_rate AS `_{column}`")
-    joined = lookup_join(sheets, table, "zone", "left")
+    joined = sheets.join(table, "zone", "left")
     keep = [f"`{c}`" for c in joined.columns if c != f"_{column}"]
     return joined.selectExpr(
         *keep, f"CASE WHEN zone IS NOT NULL THEN CAST(coalesce(`_{column}`, 0) AS BIGINT) END AS `{column}`"

@@ -70,8 +70,6 @@ class Inputs:
         return self.ledger_all.where(F.col("is_current"))
 
     def with_official_zone(self, df: DataFrame, keep_unlisted: bool = False) -> DataFrame:
-        """Add ``official_zone`` from the hub list (48 hubs, broadcast by size check)."""
-        from fleetpay.operators.joins import lookup_join
-
+        """Add ``official_zone`` from the hub list by hub code."""
         hubs = self.hubs.select("hub_code", F.col("zone").alias("official_zone"), "hub_name")
-        return lookup_join(df, hubs, "hub_code", "left" if keep_unlisted else "inner")
+        return df.join(hubs, "hub_code", "left" if keep_unlisted else "inner")

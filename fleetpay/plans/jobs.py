@@ -34,13 +34,14 @@ def ingest_delivery_sheets(spark: SparkSession, base_dir: str, out: str | None =
     """Type raw sheets, drop exact repeats, and write typed sheets plus a quarantine.
 
     Typed sheets go to ``<out>/sheets`` and rows with unparseable cells also to
-    ``<out>/quarantine``, both partitioned by period; a rerun into the same
-    ``out`` replaces exactly the periods it writes. Returns the typed table.
+    ``<out>/quarantine``, both partitioned by period. A rerun into the same
+    ``out`` replaces exactly the periods it writes; the quarantine is then
+    taken anew from the whole typed table. Returns the typed table.
     """
     out = _out(spark, out, "ingest_delivery_sheets")
     typed = Inputs(spark, base_dir).distinct_sheets.select(*TYPED_SHEET_COLUMNS)
     stored = write_and_read(typed, f"{out}/sheets", ["period"])
-    write_table(stored.where(F.size("bad_fields") > 0), f"{out}/quarantine", ["period"])
+    write_table(stored.where(F.size("bad_fields") > 0), f"{out}/quarantine", ["period"], whole=True)
     return stored
 
 
@@ -73,7 +74,7 @@ def upsert_current(spark: SparkSession, incoming: DataFrame, path: str) -> DataF
     if table_exists(spark, path):
         stored = spark.read.schema(incoming.schema).parquet(path).select(*incoming.columns)
         touched = incoming.select("period").distinct()
-        affected = stored.join(F.broadcast(touched), "period", "left_semi")
+        affected = stored.join(touched, "period", "left_semi")
         ensure_checkpoint_dir(spark)
         merged = merge_current(affected, incoming).select(*incoming.columns).checkpoint()
     else:
@@ -404,12 +405,11 @@ def partner_cumulative_pay(spark: SparkSession, base_dir: str) -> DataFrame:
 def rules_what_if(spark: SparkSession, base_dir: str, rates: dict | None = None) -> DataFrame:
     """Cost of new formula constants per month and official zone.
 
-    By default it prices a rate change of 3.50 per km and a peak rate of 6.
+    ``rates`` names the constants that change; without any, nothing does.
     """
     inputs = Inputs(spark, base_dir)
     with_zone = inputs.with_official_zone(inputs.current_ledger)
-    new = rates if rates is not None else {"km_rate": "3.50", "peak_rate": 6}
-    out = reports.rules_what_if(with_zone, new, ("period", "official_zone"))
+    out = reports.rules_what_if(with_zone, rates, ("period", "official_zone"))
     return out.select("period", F.col("official_zone").alias("zone"), "sheets", "base_total", "new_total", "delta")
 
 

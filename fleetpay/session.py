@@ -8,7 +8,6 @@ disk.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,9 +63,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared folder."""
+    """A new folder for one run of ``job`` under the shared folder; Spark makes it on the first write."""
     root = checkpoint_root(spark)
-    path = f"{root}/fleetpay-runs/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/fleetpay-runs/{job}/{uuid.uuid4().hex}"

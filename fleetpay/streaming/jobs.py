@@ -85,7 +85,7 @@ def upsert_by_month(spark: SparkSession, incoming: DataFrame, path: str) -> None
     if table_exists(spark, path):
         stored = spark.read.schema(incoming.schema).parquet(path).select(*incoming.columns)
         touched = incoming.select("period").distinct()
-        affected = stored.join(F.broadcast(touched), "period", "left_semi")
+        affected = stored.join(touched, "period", "left_semi")
         ensure_checkpoint_dir(spark)
         merged = newest_per_month(affected.unionByName(incoming)).select(*incoming.columns).checkpoint()
     else:
@@ -206,9 +206,9 @@ def streaming_period_totals(
         upsert_by_month(spark, priced, current_path)
 
         touched = subs.select("period").distinct()
-        all_subs = spark.read.schema(subs.schema).parquet(seen_path).join(F.broadcast(touched), "period", "left_semi")
+        all_subs = spark.read.schema(subs.schema).parquet(seen_path).join(touched, "period", "left_semi")
         all_subs = all_subs.dropDuplicates(["sheet_id"])
-        cur = spark.read.parquet(current_path).join(F.broadcast(touched), "period", "left_semi")
+        cur = spark.read.schema(priced.schema).parquet(current_path).join(touched, "period", "left_semi")
         per_hub = all_subs.groupBy("hub_code", "period").agg(
             F.count_if(~F.col("accepted")).alias("dropped_late")
         )
@@ -240,78 +240,36 @@ def streaming_payment_match(
     sheets: DataFrame,
     root: str,
     window_days: int = 400,
-    payment_delay: str = "30 days",
-    sheet_delay: str = "400 days",
     available_now: bool = True,
 ) -> DataFrame:
     """Match payment lines to filed sheets as both streams arrive.
 
-    Two streaming queries share one root: distinct payment lines are
-    appended to ``payments``, and a stream-stream inner join appends each
-    (payment, sheet) match whose sheet arrived at most ``window_days`` before
-    the payment to ``matches``. The time bound in the join condition and the
-    two watermarks let Spark drop a sheet from the join state once payments
-    have moved ``window_days`` past it. The result joins the two tables:
-    payments without a match are unmatched.
+    Each stream is appended once to a table under ``root``, without repeats: payment lines by id,
+    sheets by id and arrival. Nothing expires, so neither the order of arrival nor a pause loses
+    a line. The result joins the two tables: a line is matched by its sheet if that arrived before the
+    payment and at most ``window_days`` earlier.
     """
     _use_rocksdb(spark)
-    # Watermarks need zone-aware timestamps; the local times are read as UTC
-    # wall-clock times, which keeps their order and differences exact.
-    lines = (
-        payments.withColumn("_paid", F.to_utc_timestamp(F.col("paid_at").cast("timestamp"), "UTC"))
-        .withWatermark("_paid", payment_delay)
-        .dropDuplicates(["payment_id", "_paid"])
-    )
-    filed = (
-        sheets.where(F.col("submitted_at").isNotNull())
+    lines = payments.select("payment_id", "sheet_id", "partner_id", "paid_at").dropDuplicates(["payment_id"])
+    filed = sheets.where("submitted_at IS NOT NULL").select("sheet_id", "submitted_at").dropDuplicates()
+    for name, rows in (("payments", lines), ("filed", filed)):
+        writer = rows.writeStream.format("parquet").option("path", f"{root}/{name}").outputMode("append")
+        _run(writer.option("checkpointLocation", f"{root}/checkpoint_{name}"), available_now)
+    stored = [spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name, rows in (("payments", lines), ("filed", filed))]
+    return payment_matches(*stored, window_days)
+
+
+def payment_matches(lines: DataFrame, filed: DataFrame, window_days: int = 400) -> DataFrame:
+    """Distinct payment lines with the first arrival of their sheet in the window before the payment."""
+    arrivals = filed.withColumnRenamed("sheet_id", "filed_sheet_id")
+    in_time = f"""filed_sheet_id = sheet_id AND submitted_at <= paid_at
+        AND submitted_at >= paid_at - INTERVAL {int(window_days)} DAYS"""
+    return (
+        lines.join(arrivals, F.expr(in_time), "left")
+        .groupBy("payment_id")
+        .agg(*[F.first(c).alias(c) for c in ("sheet_id", "partner_id", "paid_at")], F.min("submitted_at").alias("sheet_submitted_at"))
         .select(
-            F.col("sheet_id").alias("filed_sheet_id"),
-            F.col("submitted_at").alias("sheet_submitted_at"),
-            F.to_utc_timestamp(F.col("submitted_at").cast("timestamp"), "UTC").alias("_filed"),
-        )
-        .withWatermark("_filed", sheet_delay)
-        .dropDuplicates(["filed_sheet_id", "_filed"])
-    )
-    matched = lines.join(
-        filed,
-        F.expr(
-            f"""filed_sheet_id = sheet_id AND _filed <= _paid
-                AND _filed >= _paid - INTERVAL {int(window_days)} DAYS"""
-        ),
-        "inner",
-    ).select("payment_id", "sheet_submitted_at")
-    q1 = (
-        lines.select("payment_id", "sheet_id", "partner_id", "paid_at")
-        .writeStream.format("parquet")
-        .option("path", f"{root}/payments")
-        .option("checkpointLocation", f"{root}/checkpoint_payments")
-        .outputMode("append")
-    )
-    q2 = (
-        matched.writeStream.format("parquet")
-        .option("path", f"{root}/matches")
-        .option("checkpointLocation", f"{root}/checkpoint_matches")
-        .outputMode("append")
-    )
-    _run(q1, available_now)
-    _run(q2, available_now)
-    return payment_matches(spark, root)
-
-
-def payment_matches(spark: SparkSession, root: str) -> DataFrame:
-    """The payment-match result from the tables a :func:`streaming_payment_match` run wrote."""
-    lines = spark.read.parquet(f"{root}/payments").dropDuplicates(["payment_id"])
-    if table_exists(spark, f"{root}/matches"):
-        found = spark.read.parquet(f"{root}/matches").groupBy("payment_id").agg(
-            F.min("sheet_submitted_at").alias("sheet_submitted_at")
+            "payment_id", "sheet_id", "partner_id", "paid_at",
+            F.col("sheet_submitted_at").isNotNull().alias("matched"), "sheet_submitted_at",
         )
-    else:
-        found = spark.createDataFrame([], "payment_id bigint, sheet_submitted_at timestamp_ntz")
-    return lines.join(found, "payment_id", "left").select(
-        "payment_id",
-        "sheet_id",
-        "partner_id",
-        "paid_at",
-        F.col("sheet_submitted_at").isNotNull().alias("matched"),
-        "sheet_submitted_at",
     )

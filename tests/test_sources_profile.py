@@ -160,8 +160,11 @@ def test_deliveries_csv_feeds_the_ledger(spark, scratch):
                                                   "late_minutes", "advance", "fixed_salary"])
     with open(path, "w", encoding="utf-8") as f:
         f.write(header + "\n")
-        f.write("Asha Rao,28,85.3,Zone B,8,4,15,1,Standard,0,10,1500,25000\n")
-        f.write("Ravi K,30,92.8,Zone B,9,5,18,0,Fragile,1,5,1200,26000\n")
+        f.write("Mira Sol,12,40.5,Zone A,6,4,3,0,Standard,0,0,0,18000\n")
+        f.write("Teo Lind,20,10,Zone C,0,3,0,2,Large,2,30,500,9000\n")
     raw = read_deliveries_csv(spark, path)
     ledger = ledger_with_inputs(sheet_versions(raw), rules_df(spark)).collect()
-    assert sorted(r.total_payout for r in ledger) == [Decimal("24390.90"), Decimal("25668.40")]
+    assert sorted(r.total_payout for r in ledger) == [
+        Decimal("8530.00"),  # 9000 + 20*15 + 10*3 - 2*100 - 100 - 500
+        Decimal("18536.50"),  # 18000 + 12*25 + 40.5*3 + 100 + 3*5
+    ]
