@@ -27,6 +27,7 @@ SEED = 8
 SPREAD = LENGTH - SEED + 1  # seeds in a string
 BATCH_BYTES = 2_500_000
 BUCKET_BYTES = 4_000_000  # of text; contexts take about four times as much
+FILTER_BITS = 24
 NO_ID = -(1 << 63)
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, so that they have an inverse modulo 2**64
 
@@ -125,17 +126,18 @@ def earlier_matches(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, tex
     size = strings + LENGTH - 1
     begins = np.cumsum(size) - size
     place, owner = _ranges(begins, strings), np.repeat(np.arange(len(strings)), strings)
-    hashes = RollingHash(text, _FACTORS[0]).of(place, place + LENGTH)
-    order = np.argsort(hashes, kind="stable")
-    equal = hashes[order][1:] == hashes[order][:-1]
-    repeated = np.zeros(len(place), bool)  # strings without a partner need no sorting
-    repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
+    hashes = _mixed(RollingHash(text, _FACTORS[0]).of(place, place + LENGTH))
+    # Strings without a partner need no sorting. The few that share FILTER_BITS with a pair are sorted in vain.
+    in_order, low = np.sort(hashes), np.uint64((1 << FILTER_BITS) - 1)
+    paired = np.zeros(1 << FILTER_BITS, bool)
+    paired[in_order[1:][in_order[1:] == in_order[:-1]] & low] = True
+    repeated = np.flatnonzero(paired[hashes & low])
     place, owner = place[repeated], owner[repeated]
     if not len(place):
         return np.empty((0, 3), np.int64)
-    eight = np.lib.stride_tricks.sliding_window_view(text, 8)
+    eight = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))  # the eight bytes from each position on
     offsets = [*range(0, LENGTH - 8, 8), LENGTH - 8]
-    words = [eight[place + k].view(">u8").ravel().astype(np.uint64) for k in offsets]
+    words = [eight[place + k].astype(np.uint64) for k in offsets]
     suffixes = np.lexsort((doc[owner], *reversed(words)))
     changed = np.zeros(len(suffixes), bool)
     changed[0] = True
