@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -120,7 +121,7 @@ def _tokenizer(shared) -> ChunkCache:
         encode = tokenizer.encode_batch
 
         def ids(texts: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in encode(texts, add_special_tokens=False)]
+            return [array("I", e.ids).tobytes() for e in encode(texts, add_special_tokens=False)]
 
         _tokenizers.clear()
         _tokenizers[key] = ChunkCache(ids)
