@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +153,7 @@ def learn_languages(
     return fit_chain([tuple(r) for r in rows.select(F.substring(text, 1, MAX_TRAINING_CHARS), lang).collect()])
 
 
-_chains: dict[int, LanguageChain] = {}
+_chains: dict[str, LanguageChain | None] = {}
 
 
 def identify_language(docs: DataFrame, chain: LanguageChain | None, text: str = "text", into: str = "language") -> DataFrame:
@@ -162,13 +163,16 @@ def identify_language(docs: DataFrame, chain: LanguageChain | None, text: str =
     and every text if nothing was learned, is UNKNOWN with score 0. A column named ``into`` is
     replaced; others and repeated rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((id(chain), chain))
+    shared = docs.sparkSession.sparkContext.broadcast((uuid4().hex, chain))
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("shares", pa.map_(pa.string(), pa.float64()))])
 
     @F.arrow_udf("struct<lang: string, score: double, shares: map<string, double>>")
     def identify(texts: pa.Array) -> pa.Array:
         key, learned = shared.value
-        learned = _chains.setdefault(key, learned)
+        if key not in _chains:  # one per Python worker, so that its known words outlive a task
+            _chains.clear()
+            _chains[key] = learned
+        learned = _chains[key]
         out = []
         for start in range(0, len(texts), 2000):
             words = [words_of(t.as_py()) for t in texts.slice(start, 2000)]

@@ -27,6 +27,7 @@ SEED = 8
 SPREAD = LENGTH - SEED + 1  # seeds in a string
 BATCH_BYTES = 2_500_000
 BUCKET_BYTES = 4_000_000  # of text; contexts take about four times as much
+PARTS = 8  # of a bucket, matched one after another: arrays stay small enough for memory to be used again
 FILTER_BITS = 24
 NO_ID = -(1 << 63)
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, so that they have an inverse modulo 2**64
@@ -161,8 +162,8 @@ def _deal(n_buckets: int):
         docs, offsets, texts = zip(*pieces, strict=True)
         found, spans = contexts_of(np.array(docs, np.int64), np.array(offsets, np.int64), texts)
         data = np.frombuffer(b"".join(texts), np.uint8)
-        bucket = (found["anchor"] % np.uint64(n_buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
+        cell = (found["anchor"] % np.uint64(n_buckets * PARTS)).astype(np.int64)
+        bucket, order = cell // PARTS, np.argsort(cell, kind="stable")
         first, end = _runs(np.concatenate(([True], bucket[order][1:] != bucket[order][:-1]))[: len(order)])
         compress, rows = zstandard.ZstdCompressor(level=3).compress, []
         for a, b in zip(first, end):
@@ -172,6 +173,7 @@ def _deal(n_buckets: int):
             # Steps between neighbours are small numbers, which compress well.
             head = [np.diff(found[c][own], prepend=0).astype("<i8").tobytes() for c in ("doc", "start")]
             head.append(count.astype(np.uint8).tobytes())
+            head.append(np.bincount(cell[own] % PARTS, minlength=PARTS).astype("<i4").tobytes())
             rows.append((int(bucket[own[0]]), len(own), compress(b"".join([*head, text.tobytes()])), b""))
         if len(spans):
             rows.append((int(docs[0] % n_buckets), 0, b"", spans.astype("<i8").tobytes()))
@@ -202,15 +204,22 @@ def _deal(n_buckets: int):
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows arrive sorted by bucket; spans settled earlier pass through."""
 
-    def matched(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        heads, texts = [], []
+    def matched(rows: list[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
+        parts = [[] for _ in range(PARTS)]
         for n, packed in rows:
             raw = zstandard.ZstdDecompressor().decompress(packed)
             steps = np.frombuffer(raw, "<i8", 2 * n).reshape(2, n)
             count = np.frombuffer(raw, np.uint8, n, offset=16 * n).astype(np.int64)
-            heads.append(np.concatenate([np.cumsum(steps, axis=1), count[None]]))
-            texts.append(np.frombuffer(raw, np.uint8, offset=17 * n))
-        return _span_batch(earlier_matches(*np.concatenate(heads, axis=1), np.concatenate(texts)))
+            head = np.concatenate([np.cumsum(steps, axis=1), count[None]])
+            ends = np.cumsum([0, *np.frombuffer(raw, "<i4", PARTS, offset=17 * n)])
+            text = np.frombuffer(raw, np.uint8, offset=17 * n + 4 * PARTS)
+            places = np.concatenate(([0], np.cumsum(count + LENGTH - 1)))[ends]
+            for k, part in enumerate(parts):
+                part.append((head[:, ends[k] : ends[k + 1]], text[places[k] : places[k + 1]]))
+        for part in parts:
+            heads, texts = zip(*part, strict=True)
+            if sum(map(len, texts)):
+                yield _span_batch(earlier_matches(*np.concatenate(heads, axis=1), np.concatenate(texts)))
 
     held, bucket = [], None
     for batch in batches:
@@ -219,12 +228,12 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _span_batch(np.frombuffer(row["spans"], "<i8").reshape(-1, 3))
                 continue
             if held and row["bucket"] != bucket:
-                yield matched(held)
+                yield from matched(held)
                 held = []
             bucket = row["bucket"]
             held.append((row["n"], row["contexts"]))
     if held:
-        yield matched(held)
+        yield from matched(held)
 
 
 def remove_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", into: str = "deduplicated") -> DataFrame:
