@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpay.operators import checks, explain, profile, questions, reports
+from fleetpay.operators import checks, corrections, explain, profile, questions, reports
 from fleetpay.operators.ledger import rule_driven_ledger
 from fleetpay.operators.rules import parse_rule_amounts, zone_rate_table
 from fleetpay.operators.sheets import current_sheets as current_of
@@ -524,3 +524,28 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     from fleetpay.sources.csv_sheets import read_sheet_csv as read_csv
 
     return read_csv(spark, path)
+
+
+# ---------------------------------------------------------------- months that change afterwards
+
+
+def hub_payment_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each hub's partners wait for their first payment."""
+    inputs = Inputs(spark, base_dir)
+    return corrections.hub_payment_lag(inputs.versions, inputs.payments)
+
+
+def partner_zone_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Partners who changed zone between months, and what the move does to their pay."""
+    return corrections.partner_zone_moves(Inputs(spark, base_dir).current_ledger)
+
+
+def correction_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pay differences of months that were corrected after payday."""
+    inputs = Inputs(spark, base_dir)
+    return corrections.correction_adjustments(inputs.ledger_all, inputs.payments)
+
+
+def label_grouped_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every partner's earnings and the fleet's, as labelled rupee amounts."""
+    return corrections.label_totals(partner_earnings(spark, base_dir), "partner_id", "total_earned")
