@@ -1,6 +1,6 @@
 """Small hand-built tables for unit tests.
 
-Names, ids and amounts here are made up for the tests.
+Names, ids and sheet cells here are made up for the tests; the rules are the stock rule sheet.
 """
 
 from __future__ import annotations

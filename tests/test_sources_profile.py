@@ -160,11 +160,11 @@ def test_deliveries_csv_feeds_the_ledger(spark, scratch):
                                                   "late_minutes", "advance", "fixed_salary"])
     with open(path, "w", encoding="utf-8") as f:
         f.write(header + "\n")
-        f.write("Mira Sol,12,40.5,Zone A,6,4,3,0,Standard,0,0,0,18000\n")
-        f.write("Teo Lind,20,10,Zone C,0,3,0,2,Large,2,30,500,9000\n")
+        f.write("Ilse Varga,31,7.25,Zone B,5,3,4,1,Fragile,1,0,250,12000\n")
+        f.write("Odo Penn,9,88,Zone A,0,5,0,0,Documents,0,15,0,6400\n")
     raw = read_deliveries_csv(spark, path)
     ledger = ledger_with_inputs(sheet_versions(raw), rules_df(spark)).collect()
     assert sorted(r.total_payout for r in ledger) == [
-        Decimal("8530.00"),  # 9000 + 20*15 + 10*3 - 2*100 - 100 - 500
-        Decimal("18536.50"),  # 18000 + 12*25 + 40.5*3 + 100 + 3*5
+        Decimal("6789.00"),  # 6400 + 9*25 + 88*3 - 100
+        Decimal("12411.75"),  # 12000 + 31*20 + 7.25*3 + 100 + 4*5 - 100 - 250
     ]
