@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 LENGTH = 50
 SEED = 8
 SPREAD = LENGTH - SEED + 1  # seeds in a string
+HALF = (LENGTH - SEED) // 2
 BATCH_BYTES = 2_500_000
 BUCKET_BYTES = 4_000_000  # of text; contexts take about four times as much
 PARTS = 8  # of a bucket, matched one after another: arrays stay small enough for memory to be used again
@@ -46,10 +47,28 @@ class RollingHash:
         self.inverse[0] = 1
         np.cumprod(self.inverse, out=self.inverse)
 
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.inverse[start]
 
 
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """Ranks from 0 on; equal keys share one."""
+    order = np.argsort(keys)
+    in_order = keys[order]
+    out = np.zeros(len(keys), np.uint64)
+    out[order[1:]] = np.cumsum(in_order[1:] != in_order[:-1])
+    return out
+
+
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
+    order = np.argsort(keys)
+    same = keys[order][1:] == keys[order][:-1]
+    found = np.zeros(len(keys), bool)
+    found[order[1:][same]] = found[order[:-1][same]] = True
+    return found
+
+
 def _mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ h >> np.uint64(32)) * np.uint64(_FACTORS[1])
     h = (h ^ h >> np.uint64(29)) * np.uint64(_FACTORS[0])
@@ -74,15 +93,15 @@ def contexts_of(
     """Anchors of all strings, with the text that they cover, and spans settled within these documents.
 
     ``offsets`` tells where each text starts in its document.
-    Contexts have anchor, doc, start (in the document), strings (how many start there) and place (in
-    the concatenated texts). Spans are rows of doc, start, end.
+    Contexts have anchor, doc, start (in the document), strings (how many start there), lead (bytes
+    before the anchor) and place (in the concatenated texts). Spans are rows of doc, start, end.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     begins = np.cumsum(sizes) - sizes
     n = len(data) - LENGTH + 1
     rolling = RollingHash(data, _FACTORS[0])
-    seeds = _mixed(rolling.of(np.arange(len(data) - SEED + 1), np.arange(SEED, len(data) + 1)))
+    seeds = _mixed(rolling.of(slice(len(data) - SEED + 1), slice(SEED, len(data) + 1)))
     low = np.uint64((1 << 23) - 1)
     least = seeds & ~low | np.arange(len(seeds), dtype=np.uint64)
     width = 1
@@ -98,7 +117,7 @@ def contexts_of(
     first, end = _runs(np.concatenate(([True], (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])))[: len(at)])
     place, count, who = valid[first], end - first, owner[first]
     found = {"anchor": seeds[at[first]], "doc": docs[who], "strings": count, "place": place}
-    found["start"] = place - begins[who] + offsets[who]
+    found["start"], found["lead"] = place - begins[who] + offsets[who], at[first] - place
     # Equal contexts: the smallest document speaks for all.
     stop = place + count + LENGTH - 1
     same = [rolling.of(place, stop), RollingHash(data, _FACTORS[1]).of(place, stop)]
@@ -122,10 +141,41 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[first, 0], spans[first, 1], reach[end - 1] - shift[first]], axis=1)
 
 
-def earlier_matches(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, text: np.ndarray) -> np.ndarray:
+def _eight_bytes(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    return np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+
+
+def _may_match(begins: np.ndarray, strings: np.ndarray, lead: np.ndarray, eight: np.ndarray) -> np.ndarray:
+    """Which contexts can share a string with another one.
+
+    A string reaches HALF bytes or more beyond its anchor on one side at least. So two contexts with a
+    string in common agree on the anchor and HALF bytes before it, or on the anchor and HALF bytes after it.
+    """
+    anchor, found = begins + lead, np.zeros(len(begins), bool)
+    before = (-HALF, 8 - HALF, 16 - HALF, 0)
+    after = (0, 8, 16, HALF)
+    for fits, offsets in ((lead >= HALF, before), (lead - strings < HALF, after)):
+        own = np.flatnonzero(fits)
+        keys = np.zeros(len(own), np.uint64)
+        for offset in offsets:
+            keys = _mixed(keys ^ eight[anchor[own] + offset])
+        found[own[_repeated(keys)]] = True
+    return found
+
+
+def earlier_matches(
+    doc: np.ndarray, start: np.ndarray, strings: np.ndarray, lead: np.ndarray, text: np.ndarray
+) -> np.ndarray:
     """Spans of strings that also start in a smaller document, among contexts laid one after another."""
     size = strings + LENGTH - 1
     begins = np.cumsum(size) - size
+    likely = _may_match(begins, strings, lead, _eight_bytes(text))
+    if not likely.any():
+        return np.empty((0, 3), np.int64)
+    text = text[_ranges(begins[likely], size[likely])]
+    doc, start, strings, size = doc[likely], start[likely], strings[likely], size[likely]
+    begins = np.cumsum(size) - size
     place, owner = _ranges(begins, strings), np.repeat(np.arange(len(strings)), strings)
     hashes = _mixed(RollingHash(text, _FACTORS[0]).of(place, place + LENGTH))
     # Strings without a partner need no sorting. The few that share FILTER_BITS with a pair are sorted in vain.
@@ -136,16 +186,15 @@ def earlier_matches(doc: np.ndarray, start: np.ndarray, strings: np.ndarray, tex
     place, owner = place[repeated], owner[repeated]
     if not len(place):
         return np.empty((0, 3), np.int64)
-    eight = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))  # the eight bytes from each position on
+    eight = _eight_bytes(text)
     offsets = [*range(0, LENGTH - 8, 8), LENGTH - 8]
-    words = [eight[place + k].astype(np.uint64) for k in offsets]
-    suffixes = np.lexsort((doc[owner], *reversed(words)))
-    changed = np.zeros(len(suffixes), bool)
-    changed[0] = True
-    for word in words:
-        changed[1:] |= word[suffixes][1:] != word[suffixes][:-1]
-    first, end = _runs(changed)
-    in_order = doc[owner][suffixes]
+    # Ranks of ever longer prefixes; in the end, equal ranks mean that all LENGTH bytes agree.
+    rank = _ranks(eight[place].astype(np.uint64))
+    for k in offsets[1:]:
+        rank = _ranks(rank << np.uint64(32) | _ranks(eight[place + k].astype(np.uint64)))
+    suffixes = np.argsort(rank << np.uint64(32) | _ranks(doc)[owner])
+    in_order, rank = doc[owner][suffixes], rank[suffixes]
+    first, end = _runs(np.concatenate(([True], rank[1:] != rank[:-1])))
     later = suffixes[in_order > np.repeat(in_order[first], end - first)]
     begin = start[owner[later]] + place[later] - begins[owner[later]]
     return merged(np.stack([doc[owner[later]], begin, begin + LENGTH], axis=1))
@@ -172,7 +221,7 @@ def _deal(n_buckets: int):
             text = data[_ranges(found["place"][own], count + LENGTH - 1)]
             # Steps between neighbours are small numbers, which compress well.
             head = [np.diff(found[c][own], prepend=0).astype("<i8").tobytes() for c in ("doc", "start")]
-            head.append(count.astype(np.uint8).tobytes())
+            head += [found[c][own].astype(np.uint8).tobytes() for c in ("strings", "lead")]
             head.append(np.bincount(cell[own] % PARTS, minlength=PARTS).astype("<i4").tobytes())
             rows.append((int(bucket[own[0]]), len(own), compress(b"".join([*head, text.tobytes()])), b""))
         if len(spans):
@@ -209,11 +258,11 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for n, packed in rows:
             raw = zstandard.ZstdDecompressor().decompress(packed)
             steps = np.frombuffer(raw, "<i8", 2 * n).reshape(2, n)
-            count = np.frombuffer(raw, np.uint8, n, offset=16 * n).astype(np.int64)
-            head = np.concatenate([np.cumsum(steps, axis=1), count[None]])
-            ends = np.cumsum([0, *np.frombuffer(raw, "<i4", PARTS, offset=17 * n)])
-            text = np.frombuffer(raw, np.uint8, offset=17 * n + 4 * PARTS)
-            places = np.concatenate(([0], np.cumsum(count + LENGTH - 1)))[ends]
+            sizes = np.frombuffer(raw, np.uint8, 2 * n, offset=16 * n).astype(np.int64).reshape(2, n)
+            head = np.concatenate([np.cumsum(steps, axis=1), sizes])
+            ends = np.cumsum([0, *np.frombuffer(raw, "<i4", PARTS, offset=18 * n)])
+            text = np.frombuffer(raw, np.uint8, offset=18 * n + 4 * PARTS)
+            places = np.concatenate(([0], np.cumsum(sizes[0] + LENGTH - 1)))[ends]
             for k, part in enumerate(parts):
                 part.append((head[:, ends[k] : ends[k + 1]], text[places[k] : places[k + 1]]))
         for part in parts:
