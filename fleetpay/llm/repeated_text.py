@@ -27,8 +27,8 @@ SEED = 8
 SPREAD = LENGTH - SEED + 1  # seeds in a string
 HALF = (LENGTH - SEED) // 2
 BATCH_BYTES = 2_500_000
-BUCKET_BYTES = 4_000_000  # of text; contexts take about four times as much
-PARTS = 8  # of a bucket, matched one after another: arrays stay small enough for memory to be used again
+BUCKET_BYTES = 16_000_000  # of text; contexts take about four times as much
+PARTS = 32  # of a bucket, matched one after another: arrays stay small enough for memory to be used again
 FILTER_BITS = 24
 NO_ID = -(1 << 63)
 _FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, so that they have an inverse modulo 2**64
@@ -214,13 +214,14 @@ def _deal(n_buckets: int):
         cell = (found["anchor"] % np.uint64(n_buckets * PARTS)).astype(np.int64)
         bucket, order = cell // PARTS, np.argsort(cell, kind="stable")
         first, end = _runs(np.concatenate(([True], bucket[order][1:] != bucket[order][:-1]))[: len(order)])
-        compress, rows = zstandard.ZstdCompressor(level=3).compress, []
+        compress, rows = zstandard.ZstdCompressor(level=5).compress, []
         for a, b in zip(first, end):
             own = order[a:b]
             count = found["strings"][own]
             text = data[_ranges(found["place"][own], count + LENGTH - 1)]
-            # Steps between neighbours are small numbers, which compress well.
-            head = [np.diff(found[c][own], prepend=0).astype("<i8").tobytes() for c in ("doc", "start")]
+            # Steps between neighbours are small numbers; with their high bytes side by side they compress well.
+            steps = np.diff([found["doc"][own], found["start"][own]], prepend=0).astype("<i8")
+            head = [steps.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).tobytes()]
             head += [found[c][own].astype(np.uint8).tobytes() for c in ("strings", "lead")]
             head.append(np.bincount(cell[own] % PARTS, minlength=PARTS).astype("<i4").tobytes())
             rows.append((int(bucket[own[0]]), len(own), compress(b"".join([*head, text.tobytes()])), b""))
@@ -257,7 +258,7 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[] for _ in range(PARTS)]
         for n, packed in rows:
             raw = zstandard.ZstdDecompressor().decompress(packed)
-            steps = np.frombuffer(raw, "<i8", 2 * n).reshape(2, n)
+            steps = np.frombuffer(raw, np.uint8, 16 * n).reshape(2, 8, n).transpose(0, 2, 1).copy().view("<i8")[..., 0]
             sizes = np.frombuffer(raw, np.uint8, 2 * n, offset=16 * n).astype(np.int64).reshape(2, n)
             head = np.concatenate([np.cumsum(steps, axis=1), sizes])
             ends = np.cumsum([0, *np.frombuffer(raw, "<i4", PARTS, offset=18 * n)])
