@@ -29,16 +29,16 @@ def delivery_rules(rules: DataFrame) -> DataFrame:
 
 
 def condition_substrings(candidates: DataFrame) -> DataFrame:
-    """Every non-empty substring of each rule condition, as ``zone`` beside the rule.
+    """Every substring of each rule condition, the empty one included, as ``zone`` beside the rule.
 
-    A condition of n characters yields n(n+1)/2 rows; rule conditions are
+    A condition of n characters yields about n(n+1)/2 rows; rule conditions are
     short phrases, so the table stays small and its size depends only on the
     rule sheet, never on the sheets being priced.
     """
     return (
-        candidates.where("length(condition_text) > 0")
-        .selectExpr("rule_id", "rate", "condition_text", "explode(sequence(1, length(condition_text))) AS _start")
-        .selectExpr("*", "explode(sequence(1, length(condition_text) - _start + 1)) AS _length")
+        candidates.where("condition_text IS NOT NULL")
+        .selectExpr("rule_id", "rate", "condition_text", "explode(sequence(1, greatest(length(condition_text), 1))) AS _start")
+        .selectExpr("*", "explode(sequence(0, length(condition_text) - _start + 1)) AS _length")
         .selectExpr("rule_id", "rate", "substring(condition_text, _start, _length) AS zone")
         .dropDuplicates(["rule_id", "zone"])
     )

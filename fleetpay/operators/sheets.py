@@ -27,6 +27,7 @@ from fleetpay.schema import (
     COUNT_COLUMNS,
     MEASURE_COLUMNS,
     MONEY_COLUMNS,
+    NO_ZONE_COLUMN,
     NUMERIC_COLUMNS,
     RAW_SHEET_COLUMNS,
     TEXT_COLUMNS,
@@ -52,12 +53,13 @@ def type_sheets(raw: DataFrame) -> DataFrame:
     stay exactly as typed. Counts need a zero fraction; measures and money are
     rounded half up to two places. ``bad_fields`` names the numeric columns
     whose text did not parse, in sheet order. Values are not range-checked.
-    Columns other than the sheet's pass through after the typed ones.
+    Columns other than the sheet's pass through after the typed ones; only the flag NO_ZONE_COLUMN,
+    which marks rows of files without a zone column, is used up: their zone is the empty text.
 
     Three projections: the first trims each cell once, the second parses the
     trimmed text, the third assembles the row, so no trim is evaluated twice.
     """
-    extra = [c for c in raw.columns if c not in RAW_SHEET_COLUMNS]
+    extra = [c for c in raw.columns if c not in (*RAW_SHEET_COLUMNS, NO_ZONE_COLUMN)]
     trimmed_cells = raw.selectExpr(
         *[f"`{c}`" for c in raw.columns if c not in NUMERIC_COLUMNS],
         *[f"{present_text_sql(c)} AS `_p_{c}`" for c in NUMERIC_COLUMNS],
@@ -68,7 +70,9 @@ def type_sheets(raw: DataFrame) -> DataFrame:
     bad = f"array_except(array({flags}), array(CAST(NULL AS STRING))) AS bad_fields"
     exprs = []
     for c in RAW_SHEET_COLUMNS:
-        if c in TEXT_COLUMNS:
+        if c == "zone" and NO_ZONE_COLUMN in raw.columns:
+            exprs.append(f"CASE WHEN {NO_ZONE_COLUMN} THEN '' ELSE {text_value_sql(c)} END AS zone")
+        elif c in TEXT_COLUMNS:
             exprs.append(f"{text_value_sql(c)} AS `{c}`")
         elif c in NUMERIC_COLUMNS:
             exprs.append(f"`_v_{c}` AS `{c}`")

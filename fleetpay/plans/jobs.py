@@ -8,15 +8,17 @@ and return the stored table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetpay.operators import checks, corrections, explain, profile, questions, reports
-from fleetpay.operators.ledger import rule_driven_ledger
+from fleetpay.operators.ledger import ledger_with_inputs, rule_driven_ledger
 from fleetpay.operators.rules import parse_rule_amounts, zone_rate_table
 from fleetpay.operators.sheets import current_sheets as current_of
-from fleetpay.operators.sheets import merge_current, with_seen_ids
+from fleetpay.operators.sheets import merge_current, sheet_versions, with_seen_ids
 from fleetpay.plans.inputs import Inputs
 from fleetpay.plans.writers import read_table, write_and_read, write_table
 from fleetpay.schema import LEDGER_COLUMNS, NUMERIC_COLUMNS, TYPED_SHEET_COLUMNS
@@ -526,6 +528,19 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path)
 
 
+def price_sheet_files(spark: SparkSession, paths: list[str], rules: DataFrame) -> DataFrame:
+    """Pay the sheets of CSV files whose columns differ from path to path; lacking columns take defaults.
+
+    One row per distinct sheet. A file without a zone column is paid at the first delivery rule's rate.
+    """
+    from fleetpay.sources.csv_sheets import read_sheet_csv as read_csv
+
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [read_csv(spark, p) for p in paths])
+    return ledger_with_inputs(sheet_versions(raw), rules).select(
+        "sheet_id", "partner_id", "period", "name", "zone", "zone_rate", "total_payout", "status"
+    )
+
+
 # ---------------------------------------------------------------- months that change afterwards
 
 

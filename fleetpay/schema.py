@@ -125,6 +125,10 @@ SOURCE_HEADERS = {
     "fixed_salary": "Fixed Salary (INR)",
 }
 
+# What a column holds in every row of a file that lacks it; the special package type is then unknown.
+COLUMN_DEFAULTS = {"name": "Unknown", "zone": "", "package_type": None}  # the others: 0
+NO_ZONE_COLUMN = "no_zone_column"
+
 # Inputs of the pay formula; a bad cell in any of them makes the sheet unpayable.
 PAYOUT_INPUTS = [
     "deliveries",

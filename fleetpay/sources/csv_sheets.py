@@ -7,10 +7,10 @@ NULL and empty cells both read back as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpay.schema import RAW_SHEET_SCHEMA, SOURCE_HEADERS
+from fleetpay.schema import COLUMN_DEFAULTS, NO_ZONE_COLUMN, RAW_SHEET_SCHEMA, SOURCE_HEADERS
 
 CSV_OPTIONS = {
     "header": "true",
@@ -25,20 +25,35 @@ CSV_OPTIONS = {
 }
 
 
+def _activity_cell(raw: DataFrame, name: str) -> Column:
+    """The cell as typed, or the default of a column that the file lacks."""
+    header = SOURCE_HEADERS[name]
+    cell = F.col(f"`{header}`") if header in raw.columns else F.lit(COLUMN_DEFAULTS.get(name, "0"))
+    return cell.cast("string").alias(name)
+
+
+def _zone_flag(raw: DataFrame) -> list[Column]:
+    return [] if SOURCE_HEADERS["zone"] in raw.columns else [F.lit(True).alias(NO_ZONE_COLUMN)]
+
+
 def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw sheets from CSV files at ``path``, named and typed like the sheet table.
 
     Source headers ('Number of Deliveries', ...) map to column names; the
     other columns keep their names. Ids, the period and the arrival time are
-    typed; the activity cells stay text.
+    typed; the activity cells stay text. Files may lack activity columns, the same ones in all files
+    at ``path``; those take their defaults.
     """
     raw = spark.read.options(**CSV_OPTIONS).csv(path)
-    header_of = {name: SOURCE_HEADERS.get(name, name) for name in RAW_SHEET_SCHEMA.fieldNames()}
-    missing = [h for h in header_of.values() if h not in raw.columns]
+    missing = [c for c in RAW_SHEET_SCHEMA.fieldNames() if c not in SOURCE_HEADERS and c not in raw.columns]
     if missing:
         raise ValueError(f"sheet CSV lacks columns: {missing}")
     return raw.select(
-        *[F.col(f"`{header_of[f.name]}`").cast(f.dataType).alias(f.name) for f in RAW_SHEET_SCHEMA.fields]
+        *[
+            _activity_cell(raw, f.name) if f.name in SOURCE_HEADERS else F.col(f.name).cast(f.dataType)
+            for f in RAW_SHEET_SCHEMA.fields
+        ],
+        *_zone_flag(raw),
     )
 
 
@@ -68,19 +83,16 @@ def read_deliveries_csv(spark: SparkSession, path: str) -> DataFrame:
     increasing row id (each row is its own partner and sheet; ids follow line
     order within a file), NULL ``period`` and ``submitted_at``. Every cell
     stays text, so :func:`fleetpay.operators.sheets.type_sheets` and the
-    ledger apply unchanged.
+    ledger apply unchanged. Columns that the files lack take their defaults.
     """
     raw = spark.read.options(**CSV_OPTIONS).csv(path)
-    missing = [h for h in SOURCE_HEADERS.values() if h not in raw.columns]
-    if missing:
-        raise ValueError(f"deliveries CSV lacks columns: {missing}")
     row_id = F.monotonically_increasing_id()
     exprs = []
     for f in RAW_SHEET_SCHEMA.fields:
         if f.name in SOURCE_HEADERS:
-            exprs.append(F.col(f"`{SOURCE_HEADERS[f.name]}`").alias(f.name))
+            exprs.append(_activity_cell(raw, f.name))
         elif f.name in ("sheet_id", "partner_id"):
             exprs.append(row_id.alias(f.name))
         else:
             exprs.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*exprs)
+    return raw.select(*exprs, *_zone_flag(raw))

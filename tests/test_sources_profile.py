@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 
 from fleetpay.operators import profile, questions
+from fleetpay.operators.quantiles import rank_rows
 from fleetpay.schema import NUMERIC_COLUMNS, RAW_SHEET_SCHEMA, SOURCE_HEADERS
 from fleetpay.sources.csv_sheets import read_sheet_csv
 from tests.rows import sheet, sheets_df
@@ -130,16 +131,16 @@ def test_text_summary_matches_pandas(spark, sf):
         )
 
 
-def test_bucketed_rank_equals_window_rank(spark, sf):
+def test_rank_of_every_row_equals_window_rank(spark, sf):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     from fleetpay.plans.inputs import Inputs
 
     ledger = Inputs(spark, sf("0.01")).current_ledger
-    got = {r.sheet_id: r.rank for r in questions.bucketed_rank(
+    got = {r.sheet_id: r.rank for r in rank_rows(
         ledger.select("period", "zone", "sheet_id", F.col("total_payout").cast("double").alias("value")),
-        ["period", "zone"], "value", 8).collect()}
+        ["period", "zone"], "value").collect()}
     w = Window.partitionBy("period", "zone").orderBy(F.col("total_payout").desc_nulls_last())
     want = {r.sheet_id: r.rank for r in ledger.select("sheet_id", F.rank().over(w).alias("rank")).collect()}
     assert got == want
@@ -168,3 +169,31 @@ def test_deliveries_csv_feeds_the_ledger(spark, scratch):
         Decimal("6789.00"),  # 6400 + 9*25 + 88*3 - 100
         Decimal("12411.75"),  # 12000 + 31*20 + 7.25*3 + 100 + 4*5 - 100 - 250
     ]
+
+
+def test_files_that_lack_columns_are_paid_with_defaults(spark, scratch):
+    from decimal import Decimal
+
+    from fleetpay.plans.jobs import price_sheet_files
+    from tests.rows import rules_df
+
+    # Made-up files: one has no zone column, one neither names nor deliveries.
+    ids = "sheet_id,partner_id,hub_code,period,submitted_at,remarks"
+    own = "HB-001,2025-04-01,2025-05-02 09:00:00,"
+    files = {
+        "no_zone": f"{ids},Name,Number of Deliveries\n1,1,{own},Ruta Holm,10\n2,2,{own},,4\n",
+        "no_name": f"{ids},Delivery Zone,Fixed Salary (INR)\n3,3,{own},Zone B,700\n4,4,{own},,700\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write(text)
+    rules = rules_df(spark)
+    first = rules.where("category = 'Delivery Payout'").orderBy("rule_id").first()["amount_text"]
+    rate = int("".join(c for c in first if c.isdigit()))
+    got = price_sheet_files(spark, [f"{scratch}/{n}.csv" for n in files], rules).orderBy("sheet_id").collect()
+    assert [(r["name"], r["zone"], r["total_payout"], r["status"]) for r in got] == [
+        ("Ruta Holm", "", Decimal(10 * rate), "ok"),
+        (None, "", Decimal(4 * rate), "ok"),
+        ("Unknown", "Zone B", Decimal(700), "ok"),
+        ("Unknown", None, None, "error"),
+    ]
