@@ -2,9 +2,8 @@
 
 Each job reads a stream of files, keeps its progress in a checkpoint folder
 and writes to tables under a root folder, so a stopped job resumes where it
-left off. Upserting jobs use ``foreachBatch`` with merges that are idempotent
-(the newest submission wins), so a batch replayed after a failure changes
-nothing. Their final tables are the same for any split of the stream into
+left off. Jobs that keep the newest submission add each batch in a folder of its
+own and merge on reading, so a batch replayed after a failure changes nothing. Their final tables are the same for any split of the stream into
 batches.
 
 ``run`` drives a job to the end of the currently available input
@@ -18,13 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpay.operators.checks import exact_zone_flag, sheet_findings
+from fleetpay.operators.joins import join_null_safe
 from fleetpay.operators.ledger import ledger_with_inputs
 from fleetpay.operators.reports import lateness_days
 from fleetpay.operators.sheets import sheet_versions, type_sheets
-from fleetpay.plans.writers import write_table
 from fleetpay.schema import LEDGER_COLUMNS, PAYMENTS_SCHEMA, RAW_SHEET_SCHEMA
-from fleetpay.session import ensure_checkpoint_dir
-from fleetpay.sources.files import table_exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -75,22 +72,13 @@ def newest_per_month(df: DataFrame) -> DataFrame:
     )
 
 
-def upsert_by_month(spark: SparkSession, incoming: DataFrame, path: str) -> None:
-    """Merge rows keyed by (partner_id, period) into the table at ``path``; newest wins.
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add the rows of a batch to a table, in a folder of the batch's own.
 
-    Only periods present in ``incoming`` are read and rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed first, so the
-    table is never read and overwritten by the same plan.
+    Earlier batches are never rewritten, so a crash in mid-write loses nothing: the batch is replayed
+    and replaces its own folder.
     """
-    if table_exists(spark, path):
-        stored = spark.read.schema(incoming.schema).parquet(path).select(*incoming.columns)
-        touched = incoming.select("period").distinct()
-        affected = stored.join(touched, "period", "left_semi")
-        ensure_checkpoint_dir(spark)
-        merged = newest_per_month(affected.unionByName(incoming)).select(*incoming.columns).checkpoint()
-    else:
-        merged = incoming
-    write_table(merged, path, ["period"])
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 STREAM_LEDGER_COLUMNS = ["partner_id", "period", "sheet_id"] + [
@@ -104,20 +92,20 @@ def streaming_ledger(
     """Keep a ledger of the current sheet of every partner-month as sheets stream in.
 
     Each micro-batch is typed, reduced to its newest submission per month,
-    priced against the static rule sheet and upserted into ``<root>/ledger``.
-    Late sheets are still applied; an older submission or a repeat changes
-    nothing. Returns the ledger table.
+    priced against the static rule sheet and added to ``<root>/ledger``. Readers
+    keep the newest submission of each month, so late sheets are still applied and
+    an older submission or a repeat changes nothing. Returns the ledger.
     """
     table = f"{root}/ledger"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = sheet_versions(batch).where("is_current").drop("is_current", "versions")
         priced = ledger_with_inputs(current.withColumn("is_current", F.lit(True)), rules)
-        upsert_by_month(spark, priced.select(*STREAM_LEDGER_COLUMNS, "submitted_at"), table)
+        write_batch(priced.select(*STREAM_LEDGER_COLUMNS, "submitted_at"), table, batch_id)
 
     writer = sheets.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
     _run(writer, available_now)
-    return spark.read.parquet(table).select(*STREAM_LEDGER_COLUMNS)
+    return newest_per_month(spark.read.parquet(table).drop("batch")).select(*STREAM_LEDGER_COLUMNS)
 
 
 def streaming_sheet_dedup(spark: SparkSession, sheets: DataFrame, root: str, available_now: bool = True) -> DataFrame:
@@ -176,62 +164,44 @@ def streaming_period_totals(
 
     A submission is accepted when it arrives at most ``allowance_days`` after
     its month ends (and its arrival time is known); others are dropped and
-    counted. Three tables live under ``root``: every distinct submission seen
-    (``submissions``), the current accepted ledger row of every partner-month
-    (``current``) and the totals (``totals``). Each batch rewrites only the
-    periods it touches, so once the submission times pass a month's
-    allowance, its sheets and total no longer change.
+    counted. Every batch adds its priced submissions to ``<root>/submissions``; the
+    totals are read from there. Once all submissions within a month's allowance
+    are in, later ones change only the count of dropped sheets.
     """
-    seen_path, current_path, totals_path = f"{root}/submissions", f"{root}/current", f"{root}/totals"
+    table = f"{root}/submissions"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.dropDuplicates(["sheet_id"])
         late = lateness_days()
-        flagged = distinct.withColumn(
-            "accepted", F.coalesce((late <= allowance_days) & late.isNotNull(), F.lit(False))
+        priced = ledger_with_inputs(sheet_versions(batch), rules).select(
+            "sheet_id", "partner_id", "period", "hub_code", "submitted_at", "total_payout", "status",
+            F.coalesce(late <= allowance_days, F.lit(False)).alias("accepted"),
         )
-        subs = flagged.select("sheet_id", "partner_id", "hub_code", "period", "accepted").persist()
-        if table_exists(spark, seen_path):
-            stored = spark.read.schema(subs.schema).parquet(seen_path)
-            subs_new = subs.join(stored.select("sheet_id"), "sheet_id", "left_anti")
-        else:
-            subs_new = subs
-        subs_new.write.mode("append").partitionBy("period").parquet(seen_path)
-
-        accepted = flagged.where("accepted").drop("accepted")
-        current = sheet_versions(accepted).where("is_current")
-        priced = ledger_with_inputs(current, rules, zones=accepted.select("zone")).select(
-            "partner_id", "period", "sheet_id", "hub_code", "submitted_at", "total_payout", "status"
-        )
-        upsert_by_month(spark, priced, current_path)
-
-        touched = subs.select("period").distinct()
-        all_subs = spark.read.schema(subs.schema).parquet(seen_path).join(touched, "period", "left_semi")
-        all_subs = all_subs.dropDuplicates(["sheet_id"])
-        cur = spark.read.schema(priced.schema).parquet(current_path).join(touched, "period", "left_semi")
-        per_hub = all_subs.groupBy("hub_code", "period").agg(
-            F.count_if(~F.col("accepted")).alias("dropped_late")
-        )
-        paid = cur.groupBy("hub_code", "period").agg(
-            F.count(F.lit(1)).alias("sheets"),
-            F.coalesce(F.sum(F.when(F.col("status") != "error", F.col("total_payout"))), F.lit(0))
-            .cast("decimal(28,2)")
-            .alias("total_payout"),
-        )
-        totals = per_hub.join(paid, ["hub_code", "period"], "full_outer").select(
-            "hub_code",
-            "period",
-            F.coalesce("sheets", F.lit(0)).cast("bigint").alias("sheets"),
-            F.coalesce("total_payout", F.lit(0).cast("decimal(28,2)")).alias("total_payout"),
-            F.coalesce("dropped_late", F.lit(0)).cast("bigint").alias("dropped_late"),
-        )
-        ensure_checkpoint_dir(spark)
-        write_table(totals.checkpoint(), totals_path, ["period"])
-        subs.unpersist()
+        write_batch(priced, table, batch_id)
 
     writer = sheets.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
     _run(writer, available_now)
-    return spark.read.parquet(totals_path).select("hub_code", "period", "sheets", "total_payout", "dropped_late")
+    return period_totals(spark.read.parquet(table).drop("batch"))
+
+
+def period_totals(submissions: DataFrame) -> DataFrame:
+    """Per hub and month: current accepted sheets, their pay, and the distinct sheets dropped as late."""
+    dropped = submissions.where("NOT accepted").groupBy("hub_code", "period").agg(
+        F.count_distinct("sheet_id").alias("dropped_late")
+    )
+    paid = newest_per_month(submissions.where("accepted")).groupBy("hub_code", "period").agg(
+        F.count(F.lit(1)).alias("sheets"),
+        F.sum(F.when(F.col("status") != "error", F.col("total_payout"))).alias("total_payout"),
+    )
+    # A hub whose accepted sheets were all replaced through another hub still has its row.
+    hubs = submissions.select("hub_code", "period").distinct()
+    joined = join_null_safe(join_null_safe(hubs, paid, ["hub_code", "period"]), dropped, ["hub_code", "period"])
+    return joined.select(
+        "hub_code",
+        "period",
+        F.coalesce("sheets", F.lit(0)).cast("bigint").alias("sheets"),
+        F.coalesce("total_payout", F.lit(0)).cast("decimal(28,2)").alias("total_payout"),
+        F.coalesce("dropped_late", F.lit(0)).cast("bigint").alias("dropped_late"),
+    )
 
 
 def streaming_payment_match(

@@ -66,6 +66,41 @@ def test_streaming_ledger_equals_batch(spark, sf, scratch, sheet_parts):
     assert out.exceptAll(expected).count() == 0
 
 
+def test_a_batch_that_fails_in_mid_write_is_replayed(spark, sf, scratch, sheet_parts, monkeypatch):
+    inputs, whole_write, failed = Inputs(spark, sf("0.001")), stream.write_batch, []
+
+    def write(rows, path, batch_id):
+        if batch_id == 1 and not failed:  # a crash made up for the test: part of the rows, then an error
+            failed.append(batch_id)
+            whole_write(rows.limit(5), path, batch_id)
+            raise OSError("lost the driver")
+        whole_write(rows, path, batch_id)
+
+    monkeypatch.setattr(stream, "write_batch", write)
+    arrive(sheet_parts, f"{scratch}/incoming")
+
+    def run():
+        sheets = stream.sheet_stream(spark, f"{scratch}/incoming", max_files_per_trigger=2)
+        return stream.streaming_ledger(spark, sheets, inputs.rules, f"{scratch}/ledger")
+
+    with pytest.raises(Exception, match="lost the driver"):
+        run()
+    expected = inputs.current_ledger.select(*stream.STREAM_LEDGER_COLUMNS)
+    out = run()
+    assert failed and out.count() == expected.count()
+    assert out.exceptAll(expected).count() == 0
+
+
+def test_period_totals_of_late_sheets_alone(spark, sf, scratch):
+    inputs = Inputs(spark, sf("0.001"))
+    late = inputs.raw_sheets.where("submitted_at IS NULL")
+    late.write.parquet(f"{scratch}/incoming")
+    sheets = stream.sheet_stream(spark, f"{scratch}/incoming")
+    out = stream.streaming_period_totals(spark, sheets, inputs.rules, f"{scratch}/totals").collect()
+    assert out and {(r.sheets, r.total_payout) for r in out} == {(0, 0)}
+    assert sum(r.dropped_late for r in out) == late.select("sheet_id").distinct().count()
+
+
 def test_sheet_dedup_keeps_each_sheet_once(spark, sf, scratch, sheet_parts):
     inputs = Inputs(spark, sf("0.001"))
     root = f"{scratch}/dedup"
