@@ -141,17 +141,19 @@ def _links_of(radius: int):
             return pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
 
         for batch in batches:
+            if not batch.num_rows:
+                continue
             columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in range(4)]
-            if size >= 1 << 18 and len(columns[0]):
+            if size >= 1 << 18:
                 # Cut where a group ends, so that none is compared in two halves.
                 bucket, cell = held[-1][0][-1], held[-1][1][-1]
                 same = (columns[0] == bucket) & (columns[1] == cell)
-                cut = len(same) if same.all() else int(np.argmin(same))
-                held.append([c[:cut] for c in columns])
-                columns = [c[cut:] for c in columns]
-                if len(columns[0]):
+                if not same.all():
+                    cut = int(np.argmin(same))
+                    held.append([c[:cut] for c in columns])
                     yield compared(held)
                     held, size = [], 0
+                    columns = [c[cut:] for c in columns]
             held.append(columns)
             size += len(columns[0])
         if size:

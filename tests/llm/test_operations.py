@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -96,6 +97,17 @@ def test_near_duplicates_and_large_keys(spark, docs, monkeypatch):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_group_over_many_batches_is_compared_whole():
+    n = 1 << 18  # from so many rows on, groups are compared as soon as they end
+    bucket = np.concatenate([np.arange(n), np.full(12, n - 1), np.full(3, n)])
+    value = np.concatenate([np.arange(n), n - 1 ^ 1 << np.arange(20, 32), [0, 1, -1]])
+    table = pa.table({"bucket": bucket, "cell": np.zeros(n + 15, np.int32), "simhash": value, "node": np.arange(n + 15)})
+    whole = table.combine_chunks().to_batches()[0]
+    batches = [whole[:n], whole[:0], *(whole[k : k + 5] for k in range(n, n + 15, 5))]
+    found = [(r["a"], r["b"]) for b in simhash._links_of(4)(iter(batches)) for r in b.to_pylist()]
+    assert found == [*((n + k, n - 1) for k in range(12)), (n + 13, n + 12)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {(r.node, r.component) for r in connected_components(links).collect()} == {(i, 1) for i in range(1, 41)}
