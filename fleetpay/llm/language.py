@@ -31,7 +31,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def features_of(word: str) -> list[str]:
-    marked = f"^{word[:40]}$"
+    marked = f"^{word}$"
     trigrams = {marked[i : i + 3] for i in range(len(marked) - 2)}
     return [f"={word}", marked[:3], marked[:4], marked[-3:], marked[-4:], *trigrams]
 

@@ -163,3 +163,11 @@ def test_language_by_word(spark):
     got = {r.doc_id: r.language for r in identify_language(docs, chain).collect()}
     assert [got[i].lang for i in (1, 2, 3, 4)] == ["en", "de", UNKNOWN, UNKNOWN]
     assert 0.2 < got[2].shares["en"] < 0.5
+
+
+def test_language_reads_long_runs_of_letters_to_their_end(spark):
+    english, german = "the house and the garden with water", "das haus und der garten mit wasser"
+    chain = fit_chain([(english, "en"), (german, "de")] * 20)
+    # Made up: words written without spaces, after letters that tell nothing.
+    docs = spark.createDataFrame([(lang, "q" * 40 + t.replace(" ", "")) for lang, t in (("en", english), ("de", german))], "lang string, text string")
+    assert all(r.language.lang == r.lang for r in identify_language(docs, chain).collect())
