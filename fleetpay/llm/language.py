@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_TRAINING_DOCS = 1500
-MAX_TRAINING_CHARS = 20_000  # of longer training texts; predictions read whole texts
 UNKNOWN = "und"
 RUN = 32  # words in a training sequence
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -146,11 +145,11 @@ def fit_chain(texts: list[tuple[str, str]], rounds: int = 6) -> LanguageChain |
 def learn_languages(
     docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", max_docs: int = MAX_TRAINING_DOCS
 ) -> LanguageChain | None:
-    """Fit on at most ``max_docs`` documents with a language, chosen by a hash of their id."""
+    """Fit on the whole texts of at most ``max_docs`` documents with a language, chosen by a hash of their id."""
     known = docs.where(F.col(lang).isNotNull())
     chosen = known.select(F.col(doc_id).alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(max_docs)
     rows = known.join(F.broadcast(chosen), F.col(doc_id) == F.col("chosen"), "left_semi")
-    return fit_chain([tuple(r) for r in rows.select(F.substring(text, 1, MAX_TRAINING_CHARS), lang).collect()])
+    return fit_chain([tuple(r) for r in rows.select(text, lang).collect()])
 
 
 _chains: dict[str, LanguageChain | None] = {}

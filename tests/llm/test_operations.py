@@ -18,7 +18,7 @@ from fleetpay.llm.chat_format import format_conversations, loss_texts, read_turn
 from fleetpay.llm.components import connected_components
 from fleetpay.llm.decontaminate import automaton_of, mark_contamination, scan, windows_of
 from fleetpay.llm.fingerprint import fingerprint, likeness
-from fleetpay.llm.language import UNKNOWN, fit_chain, identify_language
+from fleetpay.llm.language import UNKNOWN, fit_chain, identify_language, learn_languages
 from fleetpay.llm.line_dedup import drop_shared_lines
 from fleetpay.llm.quality import fit_rules, score_quality
 from fleetpay.llm.token_blocks import TOKENIZER_FILE, read_token_blocks, write_token_blocks
@@ -171,3 +171,9 @@ def test_language_reads_long_runs_of_letters_to_their_end(spark):
     # Made up: words written without spaces, after letters that tell nothing.
     docs = spark.createDataFrame([(lang, "q" * 40 + t.replace(" ", "")) for lang, t in (("en", english), ("de", german))], "lang string, text string")
     assert all(r.language.lang == r.lang for r in identify_language(docs, chain).collect())
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    rows = [(1, "7 " * 20_000 + "the house and the garden", "en"), (2, "7 " * 20_000 + "das haus und der garten", "de")]
+    chain = learn_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert chain is not None and chain.languages == ["de", "en"] and {"=house", "=haus"} <= set(chain.index)
