@@ -4,9 +4,9 @@ A string of LENGTH bytes is removed wherever it also starts in a document with a
 corpus has no suffix array of its own: strings are first dealt to buckets so that equal ones meet.
 Of the short substrings (seeds) inside a string, the one with the smallest hash is its anchor; equal
 strings have equal anchors, and neighbouring strings mostly share one, so each anchor travels once
-with the text around it. Each bucket then sorts its suffixes to a depth of LENGTH, equal ones by
-document. In that order the previous smaller document of a suffix stands directly before its own,
-and the longest previous factor reaches LENGTH exactly if both agree to that depth.
+with the text around it. Each bucket then drops strings without an equal hash and ranks the others by
+all their bytes. Of each run of equal strings, those of the smallest document stay and the others are
+removed; longer repeats are runs of overlapping strings, so their lengths need not be known.
 
 Copies within a batch of documents are settled before anything is shuffled: only the first document
 with a given context is sent, so a line found in every document costs one context per batch.
