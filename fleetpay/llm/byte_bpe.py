@@ -15,14 +15,11 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpay.llm.chunks import ChunkCache
+from fleetpay.llm.pieces import PieceCache
 
-# The split pattern published with the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 GROUP = 500  # pieces merged through one queue: enough to share its cost, few enough to stay in cache
 
@@ -68,9 +65,7 @@ class BytePairCoder:
             for i in range(1, len(t))
             if t[:i] in self.ranks and t[i:] in self.ranks
         }
-        self.split = regex.compile(PATTERN).findall
-        self.pieces: dict[str, bytes] = {}
-        self.cache = ChunkCache(self.encode_chunks)
+        self.cache = PieceCache(self.encode_pieces)
 
     def merge(self, pieces: list[bytes]) -> list[list[int]]:
         """The ids of each piece. Pieces are separated in the linked list by the id -1."""
@@ -119,23 +114,18 @@ class BytePairCoder:
             for start, piece in zip(starts, pieces, strict=True)
         ]
 
-    def encode_chunks(self, texts: list[str]) -> list[bytes]:
-        split = [self.split(t) for t in texts]
-        if len(self.pieces) > self.cache.limit:
-            self.pieces = {}
-        new = list({piece for pieces in split for piece in pieces}.difference(self.pieces))
-        for start in range(0, len(new), GROUP):
-            group = new[start : start + GROUP]
-            for piece, ids in zip(group, self.merge([p.encode() for p in group]), strict=True):
-                self.pieces[piece] = array("I", ids).tobytes()
-        get = self.pieces.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in split]
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        out = []
+        for start in range(0, len(pieces), GROUP):
+            group = [p.encode() for p in pieces[start : start + GROUP]]
+            out += [array("I", ids).tobytes() for ids in self.merge(group)]
+        return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(b, "<u4") for b in self.cache.encode_texts(texts)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 _coders: dict[int, BytePairCoder] = {}
@@ -182,7 +172,8 @@ def decode_ids(df: DataFrame, ids: str = "token_ids", into: str = "decoded", tok
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        coder = _coder(ranks)
-        return pa.array([coder.decode(row.as_py() or ()) for row in lists], pa.binary())
+        coder, ends = _coder(ranks), np.cumsum([0] + lists.value_lengths().fill_null(0).to_pylist())
+        values = lists.flatten().to_numpy(zero_copy_only=False)
+        return pa.array([coder.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return df.withColumn(into, decode(F.col(ids)))

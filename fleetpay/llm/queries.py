@@ -57,9 +57,10 @@ def shared_line_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Byte-level BPE ids of every document, and what they decode to."""
-    coded = decode_ids(encode_text(_documents(spark, base_dir, "doc_id", "text")).drop("text"))
-    return coded.select(
+    """Byte-level BPE ids of every document, and what they decode to. The ids are stored before they are read back."""
+    path = run_folder(spark, "byte-bpe")
+    encode_text(_documents(spark, base_dir, "doc_id", "text")).drop("text").write.parquet(path)
+    return decode_ids(spark.read.parquet(path)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

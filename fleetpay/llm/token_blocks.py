@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpay.llm.chunks import ChunkCache
+from fleetpay.llm.pieces import PieceCache
 from fleetpay.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -106,25 +106,31 @@ def decode_segment(block: dict, k: int, n: int, table: FrequencyTable) -> np.nda
     return ids
 
 
-_tokenizers: dict[int, ChunkCache] = {}
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(others)) for b in range(256)}
 
 
-def _tokenizer(shared) -> ChunkCache:
-    """One tokenizer and chunk cache per Python worker."""
+_tokenizers: dict[int, PieceCache] = {}
+
+
+def _tokenizer(shared) -> PieceCache:
+    """One tokenizer and piece cache per Python worker."""
     key, content = shared.value
     if key not in _tokenizers:
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        encode = tokenizer.encode_batch
+        # The cache has split the texts as this tokenizer would, so pieces go straight to its merges.
+        split_into_tokens, letters = Tokenizer.from_str(content).model.tokenize, _byte_letters()
 
-        def ids(texts: list[str]) -> list[bytes]:
-            return [array("I", e.ids).tobytes() for e in encode(texts, add_special_tokens=False)]
+        def ids(pieces: list[str]) -> list[bytes]:
+            written = (p.encode().decode("latin-1").translate(letters) for p in pieces)
+            return [array("I", [t.id for t in split_into_tokens(p)]).tobytes() for p in written]
 
         _tokenizers.clear()
-        _tokenizers[key] = ChunkCache(ids)
+        _tokenizers[key] = PieceCache(ids)
     return _tokenizers[key]
 
 
@@ -149,10 +155,9 @@ def tokenize(df: DataFrame, text: str, into: str, end_id: int, tokenizer_dir: st
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+        found[: len(total)] += total
+        total = found
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetpay.llm import repeated_text, simhash
-from fleetpay.llm.byte_bpe import PATTERN, RANK_FILE, BytePairCoder, decode_ids, encode_text
+from fleetpay.llm.byte_bpe import RANK_FILE, BytePairCoder, decode_ids, encode_text
 from fleetpay.llm.chat_format import format_conversations, loss_texts, read_turns
 from fleetpay.llm.components import connected_components
 from fleetpay.llm.decontaminate import automaton_of, mark_contamination, scan, windows_of
 from fleetpay.llm.fingerprint import fingerprint, likeness
 from fleetpay.llm.language import UNKNOWN, fit_chain, identify_language, learn_languages
 from fleetpay.llm.line_dedup import drop_shared_lines
+from fleetpay.llm.pieces import PATTERN, PieceCache, slices
 from fleetpay.llm.quality import fit_rules, score_quality
 from fleetpay.llm.token_blocks import TOKENIZER_FILE, read_token_blocks, write_token_blocks
 from tests.llm.rows import FOOTER, PASSAGE, documents
@@ -44,6 +45,18 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(docs, texts):
         assert bytes(r.decoded) == texts[r.doc_id].encode()
 
 
+def test_pieces_are_looked_up_within_a_limit_and_long_texts_in_slices():
+    text = "a  b\n c 'tis\t x" * 50 + "y" * 30
+    assert "".join(slices(text, 7)) == text and len(list(slices(text, 7))) > 20
+    encoded = []
+    cache = PieceCache(lambda pieces: encoded.append(len(pieces)) or [p.encode() for p in pieces], limit=1000)
+    pieces = cache.split(text)
+    assert [p for part in slices(text, 7) for p in cache.split(part)] == pieces
+    for _ in range(3):
+        assert cache.encode_texts([text, "", "b a"]) == [text.encode(), b"", b"b a"]
+    assert sum(encoded) == len(set(pieces) | {"b", " a"})
+
+
 def test_token_blocks_hold_every_id_in_order(spark, docs, texts, scratch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     tokenizer.encode_special_tokens = True
