@@ -20,6 +20,13 @@ _CHUNK_START = re.compile(r" (?=\S)")
 _ODD_SPACE = re.compile(r" (?=\s|\Z)")
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(others)) for b in range(256)}
+
+
 def chunks(text: str) -> list[str]:
     """The chunks of a text: the first as it stands, each later one without its leading space."""
     return _CHUNK_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")

@@ -5,6 +5,7 @@ Each function takes ``(spark, base_dir)``, or the DataFrame it works on, and cov
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,11 @@ from fleetpay.llm.language import identify_language, learn_languages
 from fleetpay.llm.line_dedup import drop_shared_lines
 from fleetpay.llm.quality import PASSING_SCORE, fit_rules, score_quality
 from fleetpay.llm.repeated_text import remove_repeated_text
+from fleetpay.llm.sentence_pieces import decode_pieces, encode_pieces
 from fleetpay.llm.simhash import near_duplicates
+from fleetpay.llm.token_alignment import align_tokens, count_links, score_links
 from fleetpay.llm.token_blocks import read_token_blocks, write_token_blocks
+from fleetpay.llm.whitening import covariance, fit_whitening, is_complete, whiten
 from fleetpay.session import run_folder
 
 
@@ -147,3 +151,62 @@ def repeated_text_digests(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("deduplicated.spans").cast("long").alias("n_spans"),
         F.sha2("deduplicated.kept", 256).alias("kept_sha256"),
     )
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, the bytes they stand for, and what they decode to. Ids are stored first."""
+    path = run_folder(spark, "sentence-pieces")
+    coded = encode_pieces(_documents(spark, base_dir, "doc_id", "text"))
+    stored = coded.select("doc_id", "pieces.ids", F.element_at("pieces.bounds", -1).cast("long").alias("n_bytes"))
+    stored.write.parquet(path)
+    return decode_pieces(spark.read.parquet(path)).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_bytes",
+    )
+
+
+def token_alignment_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with link counts over the whole table."""
+    path = run_folder(spark, "token-alignment")
+    aligned = align_tokens(_documents(spark, base_dir, "doc_id", "text")).select("doc_id", "alignment.*")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = aligned.select("doc_id", "n_a", "n_b", "links", digest.alias("groups_sha256"))
+    stored.write.option("compression", "zstd").parquet(path)
+    stored = spark.read.parquet(path)
+    n_links = (F.length("links") / 8).cast("long")  # each group ends in one link
+    return score_links(stored, count_links(stored)).select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "scores.*", "groups_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to 32 whitened components of every complete embedding, a row each.
+
+    Entries are cut to whole 64ths (and moved by a million, which whitening takes back), so sums are exact.
+    ``deviation`` is NULL where it exceeds a long.
+    """
+    whole = spark.read.parquet(f"{base_dir}/embeddings.parquet").where(is_complete("embedding")).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + F.lit(1_000_000).cast("long")).alias("x")
+    )
+    model = fit_whitening(whole, "x")
+    off_mean = F.zip_with(
+        "x", F.lit(model.sums.tolist()).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n).cast("long")), s)
+    )
+    deviation = F.aggregate(off_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    path = run_folder(spark, "whitening")
+    whiten(whole.withColumn("deviation", deviation), model, "x").drop("x").write.parquet(path)
+    stored = spark.read.parquet(path)
+    spread = covariance(stored.where(F.size("whitened") > 0), "whitened")[2]
+    error = float(abs(spread - np.eye(len(spread))).max(initial=0))
+    return stored.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit([float(e) for e in model.explained]).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

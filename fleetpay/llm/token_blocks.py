@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpay.llm.pieces import PieceCache
+from fleetpay.llm.pieces import PieceCache, byte_letters
 from fleetpay.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -106,13 +106,6 @@ def decode_segment(block: dict, k: int, n: int, table: FrequencyTable) -> np.nda
     return ids
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return {b: chr(b if b in printable else next(others)) for b in range(256)}
-
-
 _tokenizers: dict[int, PieceCache] = {}
 
 
@@ -123,7 +116,7 @@ def _tokenizer(shared) -> PieceCache:
         from tokenizers import Tokenizer
 
         # The cache has split the texts as this tokenizer would, so pieces go straight to its merges.
-        split_into_tokens, letters = Tokenizer.from_str(content).model.tokenize, _byte_letters()
+        split_into_tokens, letters = Tokenizer.from_str(content).model.tokenize, byte_letters()
 
         def ids(pieces: list[str]) -> list[bytes]:
             written = (p.encode().decode("latin-1").translate(letters) for p in pieces)
