@@ -68,7 +68,7 @@ class PieceCache:
 
     ENTRY = 200  # bytes that Python needs for an entry besides its characters and ids
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 100 << 20):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 80 << 20):
         self.encode, self.limit, self.used = encode, limit, 0
         self.spaced, self.bare = Memory(), Memory()  # strings that follow a space, and those that don't
         self.split = regex.compile(PATTERN).findall
@@ -78,18 +78,25 @@ class PieceCache:
             self.spaced.turn_over()
             self.bare.turn_over()
             self.used = 0
-        firsts, others = self.bare.missing(firsts), self.spaced.missing(others)
-        split = [(c, self.bare, self.split(c)) for c in firsts] + [(c, self.spaced, self.split(" " + c)) for c in others]
-        pieces = {piece for _, _, found in split for piece in found}
-        after_space = self.spaced.missing({p[1:] for p in pieces if p[0] == " "})
-        alone = self.bare.missing({p for p in pieces if p[0] != " "})
-        for memory, new, space in ((self.spaced, list(after_space), " "), (self.bare, list(alone), "")):
-            memory.known.update(zip(new, self.encode([space + p for p in new]), strict=True))
-            self.used += self.ENTRY * len(new) + 3 * sum(map(len, new))
         spaced, bare = self.spaced.known, self.bare.known
-        for chunk, memory, found in split:
+        mixed, words, alone = [], set(), set()  # chunks of several pieces; pieces after a space, and those without
+        for memory, new, space in ((bare, self.bare.missing(firsts), ""), (spaced, self.spaced.missing(others), " ")):
+            letters = {c for c in new if c.isascii() and c.isalpha()} if space else set()  # certainly one piece
+            words |= letters
+            for chunk in new - letters:
+                found = self.split(space + chunk)
+                mixed.append((memory, chunk, found))
+                for piece in found:
+                    if piece[0] == " ":
+                        words.add(piece[1:])
+                    else:
+                        alone.add(piece)
+        for memory, new, space in ((self.bare, list(self.bare.missing(alone)), ""), (self.spaced, list(self.spaced.missing(words)), " ")):
+            memory.known.update(zip(new, self.encode([space + p for p in new] if space else new), strict=True))
+            self.used += self.ENTRY * len(new) + 3 * sum(map(len, new))
+        for memory, chunk, found in mixed:
             if len(found) != 1:
-                memory.known[chunk] = b"".join([spaced[p[1:]] if p[0] == " " else bare[p] for p in found])
+                memory[chunk] = b"".join([spaced[p[1:]] if p[0] == " " else bare[p] for p in found])
                 self.used += self.ENTRY + 3 * len(chunk)
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
@@ -97,14 +104,16 @@ class PieceCache:
         out, held, size = [[] for _ in texts], [], 0
 
         def look_up() -> None:
-            self._learn({c[0] for _, c in held}, {x for _, c in held for x in c[1:]})
-            for owner, (first, *others) in held:
-                out[owner].append(self.bare.known[first] + b"".join(map(self.spaced.known.__getitem__, others)))
+            self._learn({first for _, first, _ in held}, set().union(*[others for _, _, others in held]))
+            spaced, bare = self.spaced.known.__getitem__, self.bare.known
+            for owner, first, others in held:
+                out[owner].append(bare[first] + b"".join(map(spaced, others)))
             held.clear()
 
         for owner, text in enumerate(texts):
             for part in slices(text):
-                held.append((owner, chunks(part)))
+                others = chunks(part)
+                held.append((owner, others.pop(0), others))
                 size += len(part)
                 if size > SLICE:
                     look_up()

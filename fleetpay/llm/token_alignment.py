@@ -23,12 +23,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetpay.llm.pieces import Memory, byte_letters
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 STRETCHES = 100_000  # looked up at once
-MEMORY = 150 << 20  # bytes for remembered stretches
+ROWS = 200  # texts whose alignments are held at once; they take several times the room of the texts
+MEMORY = 120 << 20  # bytes for remembered stretches
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r"\s\s|\s\Z")
@@ -58,6 +60,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
@@ -78,7 +81,7 @@ class Aligner:
     def _ends_a(self, text: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
         """Byte offsets where A tokens end, from character offsets; tokens within a character by their own bytes."""
         if text.isascii():
-            return [end for _, end in spans]
+            return [end for _, end in spans]  # a byte for each character
         places = [0, *accumulate([len(c.encode()) for c in text])]
         ends, at = [], 0
         for k, (token, (_, end)) in enumerate(zip(ids, spans, strict=True)):
@@ -87,29 +90,34 @@ class Aligner:
             ends.append(at)
         return ends
 
-    def _ends_b(self, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
-        """Byte offsets where B tokens end, from the library's spans; byte pieces, which have none, take a byte each."""
+    def _ends_b(self, text: str, ids: list[int]) -> list[int]:
+        """Byte offsets where B tokens end, from the library's spans; byte pieces, which have none, take a byte each.
+
+        In ASCII text pieces are as long as they read, which is cheaper to tell than the spans.
+        """
+        if text.isascii():
+            return list(accumulate([len(self.b_bytes[i]) for i in ids]))
         ends, at = [], 0
-        for token, (_, end) in zip(ids, spans, strict=True):
+        for token, (_, end) in zip(ids, self.b.encode(text[1:], return_type="offset_mapping", return_bytes=True)["offsets"], strict=True):
             at = at + 1 if token in self.byte_pieces else end + 1  # the spans don't count the space before the text
             ends.append(at)
         return ends
 
     def _align(self, texts: list[str]) -> Iterator[tuple | None]:
         """Align stretches, each with a space before it. None where a vocabulary doesn't keep the bytes."""
-        spaced = [" " + t for t in texts]
+        spaced, bytes_a, bytes_b = [" " + t for t in texts], self.a_bytes.__getitem__, self.b_bytes.__getitem__
         found_a = self.a.encode_batch(spaced, add_special_tokens=False)
-        found_b = self.b.encode(texts, return_type="offset_mapping", return_bytes=True, num_threads=1)
-        for text, a, b in zip(spaced, found_a, found_b, strict=True):
-            ids_a, ids_b, raw = a.ids, b["ids"], text.encode()
-            if b"".join([self.a_bytes[i] for i in ids_a]) != raw or b"".join([self.b_bytes[i] for i in ids_b]) != raw:
+        found_b = self.b.encode(texts, num_threads=1)
+        for text, a, ids_b in zip(spaced, found_a, found_b, strict=True):
+            ids_a, raw = a.ids, text.encode()
+            if b"".join(map(bytes_a, ids_a)) != raw or b"".join(map(bytes_b, ids_b)) != raw:
                 yield None
                 continue
             if len(ids_a) == len(ids_b) == 1:
                 yield 1, 1, f"{ids_a[0]}|{ids_b[0]}", array("I", ids_a + ids_b).tobytes()
                 continue
             written_a, written_b = [self.digits[i] for i in ids_a], [self.digits[i] for i in ids_b]
-            place_b = {end: k for k, end in enumerate(self._ends_b(ids_b, b["offsets"]), 1)}
+            place_b = {end: k for k, end in enumerate(self._ends_b(text, ids_b), 1)}
             groups, links, i, j = [], [], 0, 0
             for k, end in enumerate(self._ends_a(text, ids_a, a.offsets), 1):
                 if end in place_b:
@@ -153,26 +161,35 @@ def _aligner(files) -> Aligner:
 
 
 def align_tokens(df: DataFrame, text: str = "text", into: str = "alignment", tokenizer_dir: str | None = None) -> DataFrame:
-    """Add ``struct<n_a, n_b, groups, links>``: both vocabularies' tokens of a text, group by group.
+    """Put ``struct<n_a, n_b, groups, links>`` in place of a text: both vocabularies' tokens, group by group.
 
     ``groups`` lists ids as ``a1,a2|b1;a3|b2,b3``. ``links`` holds the pairs of tokens that end together (A and B
     in turn, little-endian uint32). Both vocabularies read the text with a space before it. Null and empty
     texts, and those whose bytes a vocabulary doesn't keep (such as U+2581, which stands for a space), have no
-    tokens. A column that already has the name ``into`` is replaced; all rows and other columns stay.
+    tokens. Another column with the name ``into`` is replaced; all rows and other columns stay.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, BYTE_LEVEL_FILE), encoding="utf-8") as a, open(os.path.join(folder, PIECE_FILE), "rb") as b:
         contents = a.read(), b.read()  # some MB, whatever the corpus
     files = df.sparkSession.sparkContext.broadcast((hash(contents), *contents))
+    kinds = pa.int64(), pa.int64(), pa.string(), pa.binary()
+    others = df.drop(text, into)
+    names = others.columns
 
-    @F.arrow_udf("struct<n_a: bigint, n_b: bigint, groups: string, links: binary>")
-    def align(texts: pa.Array) -> pa.Array:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(files)
-        found = list(zip(*[aligner.align(t.as_py() or "") for t in texts], strict=True)) or [()] * 4
-        kinds = pa.int64(), pa.int64(), pa.string(), pa.binary()
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(found, kinds, strict=True)], Aligned._fields)
-
-    return df.withColumn(into, align(F.col(text)))
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                found = zip(*[aligner.align(t.as_py() or "") for t in part.column(part.num_columns - 1)], strict=True)
+                columns = [pa.array(c, k) for c, k in zip(found, kinds, strict=True)]
+                struct = pa.StructArray.from_arrays(columns, Aligned._fields)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], struct], [*names, into])
+
+    schema = T.StructType(list(others.schema.fields)).add(
+        into, T.StructType().add("n_a", "long").add("n_b", "long").add("groups", "string").add("links", "binary")
+    )
+    return df.select(*names, F.col(text).alias("text")).mapInArrow(align, schema)
 
 
 def _codes(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ from fleetpay.session import run_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SCALE = 20  # frequencies sum to 2**SCALE, far above the number of tokens in a vocabulary
 LOW = np.uint64(1 << 31)  # states stay in [2**31, 2**63); words have 32 bits
-LANES, SEGMENT, BLOCK_TOKENS = 512, 512, 1 << 19
+LANES, SEGMENT, BLOCK_TOKENS = 2048, 128, 1 << 19
 
 
 class FrequencyTable:
@@ -119,7 +119,10 @@ def _tokenizer(shared) -> PieceCache:
         split_into_tokens, letters = Tokenizer.from_str(content).model.tokenize, byte_letters()
 
         def ids(pieces: list[str]) -> list[bytes]:
-            written = (p.encode().decode("latin-1").translate(letters) for p in pieces)
+            written = (
+                p.replace(" ", letters[32]) if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(letters)
+                for p in pieces
+            )
             return [array("I", [t.id for t in split_into_tokens(p)]).tobytes() for p in written]
 
         _tokenizers.clear()
