@@ -161,10 +161,13 @@ def ledger_with_inputs(
     return _ledger_projection(with_rate, rates, keep)
 
 
-def rule_driven_ledger(
-    versions: DataFrame, rules: DataFrame, zones: DataFrame | None = None
-) -> DataFrame:
-    """The ledger with the five formula constants read from the rule sheet.
+def rule_driven_ledger(versions: DataFrame, rules: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """The ledger with the five formula constants read from the rule sheet."""
+    return rule_driven_with_inputs(versions, rules, zones).select(*LEDGER_COLUMNS)
+
+
+def rule_driven_with_inputs(versions: DataFrame, rules: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """The rule-driven ledger with every typed sheet column kept beside the pay columns.
 
     The five constants are one struct-valued scalar subquery over the rule
     sheet, evaluated once per query and inlined into the ledger projection:
@@ -175,7 +178,7 @@ def rule_driven_ledger(
     with_rate = attach_zone_rate(versions, rules, zones=zones)
     keep = [c for c in with_rate.columns if c != "zone_rate"]
     with_constants = with_rate.withColumns({f"_rate_{k}": v for k, v in rates.items()})
-    return _ledger_projection(with_constants, rates, keep).select(*LEDGER_COLUMNS)
+    return _ledger_projection(with_constants, rates, keep)
 
 
 def payout_totals(facts: DataFrame, rules: DataFrame, rates: dict | None = None) -> DataFrame:

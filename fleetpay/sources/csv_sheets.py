@@ -45,16 +45,21 @@ def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
     at ``path``; those take their defaults.
     """
     raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    return raw.select(*sheet_columns(raw))
+
+
+def sheet_columns(raw: DataFrame) -> list[Column]:
+    """The columns of a raw sheet from a CSV file's own; see :func:`read_sheet_csv`."""
     missing = [c for c in RAW_SHEET_SCHEMA.fieldNames() if c not in SOURCE_HEADERS and c not in raw.columns]
     if missing:
         raise ValueError(f"sheet CSV lacks columns: {missing}")
-    return raw.select(
+    return [
         *[
             _activity_cell(raw, f.name) if f.name in SOURCE_HEADERS else F.col(f.name).cast(f.dataType)
             for f in RAW_SHEET_SCHEMA.fields
         ],
         *_zone_flag(raw),
-    )
+    ]
 
 
 # Headers of a rule sheet kept as CSV, mapped to column names.
