@@ -4,7 +4,7 @@
 
 A turn is a list of typed parts. Text parts are kept; an image, audio clip or document becomes a
 placeholder such as ``<|image|>`` at its place, its reference is recorded in order, and it counts
-as many tokens as the model will expand it to. A text that spells a control string is escaped by a
+as many tokens as the model will expand it to. Parts of any other type become ``<|other|>`` and are recorded alike. A text that spells a control string is escaped by a
 backslash between ``<`` and ``|``, which reading back removes. Everything is a Spark expression.
 """
 
@@ -42,10 +42,27 @@ def text_part(text: Column) -> Column:
     ).cast(PART_TYPE)
 
 
-def _visit(part: Column) -> Column:
-    """The template text of one part: attachments become placeholders, anything else is text."""
-    body = F.coalesce(part["text"], F.lit(""))
-    return F.when(part["type"].isin(*ATTACHMENTS), F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(escape(body))
+def _is_text(part: Column) -> Column:
+    return F.coalesce(part["type"], F.lit("text")) == "text"
+
+
+def _written(parts: Column) -> Column:
+    """The template text of all parts in order.
+
+    Neighbouring text parts are joined before they are escaped, so that no control string can be put together from
+    pieces. Placeholders close what is open.
+    """
+
+    def add(done: Column, part: Column) -> Column:
+        kind = F.when(part["type"].isin(*ATTACHMENTS), part["type"]).otherwise("other")
+        placed = F.concat(done["closed"], escape(done["open"]), F.lit("<|"), kind, F.lit("|>"))
+        return F.struct(
+            F.when(_is_text(part), done["closed"]).otherwise(placed).alias("closed"),
+            F.when(_is_text(part), F.concat(done["open"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("open"),
+        )
+
+    start = F.struct(F.lit("").alias("closed"), F.lit("").alias("open"))
+    return F.aggregate(parts, start, add, lambda done: F.concat(done["closed"], escape(done["open"])))
 
 
 def format_conversations(
@@ -70,9 +87,9 @@ def format_conversations(
         F.struct(
             F.col(turn).alias("turn"),
             F.coalesce(role, F.lit("")).alias("role"),
-            F.array_join(F.transform(F.coalesce(content, F.array().cast(PART_TYPE)), _visit), "").alias("text"),
+            _written(F.coalesce(content, F.array().cast(PART_TYPE))).alias("text"),
             F.transform(
-                F.filter(content, lambda p: p["type"].isin(*ATTACHMENTS)),
+                F.filter(content, lambda p: ~_is_text(p)),
                 lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), p["tokens"].alias("tokens")),
             ).alias("attachments"),
         ).alias("t"),

@@ -146,10 +146,10 @@ def learn_languages(
     docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", max_docs: int = MAX_TRAINING_DOCS
 ) -> LanguageChain | None:
     """Fit on the whole texts of at most ``max_docs`` documents with a language, chosen by a hash of their id."""
-    known = docs.where(F.col(lang).isNotNull())
-    chosen = known.select(F.col(doc_id).alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(max_docs)
-    rows = known.join(F.broadcast(chosen), F.col(doc_id) == F.col("chosen"), "left_semi")
-    return fit_chain([tuple(r) for r in rows.select(text, lang).collect()])
+    known = docs.where(F.col(lang).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    chosen = known.select(F.col("id").alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(max_docs)
+    rows = known.join(F.broadcast(chosen), F.col("id") == F.col("chosen"), "left_semi")
+    return fit_chain([tuple(r) for r in rows.select("text", "lang").collect()])
 
 
 _chains: dict[str, LanguageChain | None] = {}

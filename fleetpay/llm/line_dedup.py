@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpay.llm.columns import free_name
 from fleetpay.session import run_folder
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,23 +47,24 @@ def drop_shared_lines(
     shared = pairs.groupBy("h1", "h2").agg(F.count("one").alias("n_docs"), F.max("doc").alias("keeper"))
     path = run_folder(spark, "shared-lines")
     shared.where(F.col("n_docs") >= min_docs).write.mode("overwrite").parquet(path)
+    gone, owner = free_name(docs, "dropped_lines"), free_name(docs, "owner")
     dropped = (
         lines.join(spark.read.parquet(path), ["h1", "h2"])
         .where(~F.col("doc").eqNullSafe(F.col("keeper")))
-        .groupBy("doc")
-        .agg(F.collect_set("position").alias("dropped_lines"))
+        .groupBy(F.col("doc").alias(owner))
+        .agg(F.collect_set("position").alias(gone))
     )
     added = ("kept_text", "n_lines", "n_dropped")
     rows = docs.select([c for c in docs.columns if c not in added or c in (text, doc_id)])
-    joined = rows.join(dropped, rows[doc_id].eqNullSafe(dropped["doc"]), "left").drop(dropped["doc"])
+    joined = rows.join(dropped, rows[doc_id].eqNullSafe(dropped[owner]), "left").drop(owner)
     split = F.split(F.coalesce(rows[text], F.lit("")), "\n")
-    kept = F.when(F.col("dropped_lines").isNull(), F.coalesce(rows[text], F.lit(""))).otherwise(
-        F.array_join(F.filter(split, lambda line, at: ~F.array_contains("dropped_lines", at)), "\n")
+    kept = F.when(F.col(gone).isNull(), F.coalesce(rows[text], F.lit(""))).otherwise(
+        F.array_join(F.filter(split, lambda line, at: ~F.array_contains(gone, at)), "\n")
     )
     return joined.withColumns(
         {
             "kept_text": kept,
             "n_lines": F.size(split).cast("long"),
-            "n_dropped": F.coalesce(F.array_size("dropped_lines"), F.lit(0)).cast("long"),
+            "n_dropped": F.coalesce(F.array_size(gone), F.lit(0)).cast("long"),
         }
-    ).drop("dropped_lines")
+    ).drop(gone)

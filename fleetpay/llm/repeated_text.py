@@ -22,6 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpay.llm.columns import free_name
+
 LENGTH = 50
 SEED = 8
 SPREAD = LENGTH - SEED + 1  # seeds in a string
@@ -304,7 +306,8 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc
     spans = dealt.repartition(n_buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
         _match, "doc long, start long, end long"
     )
-    by_doc = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    own, owner, found = (free_name(docs, name) for name in ("own_id", "owner", "found_spans"))
+    by_doc = spans.groupBy(F.col("doc").alias(owner)).agg(F.collect_list(F.struct("start", "end")).alias(found))
     names = ["kept", "n_bytes", "n_removed", "spans"]
 
     @F.arrow_udf("struct<kept: binary, n_bytes: bigint, n_removed: bigint, spans: array<struct<start: bigint, end: bigint>>>")
@@ -324,5 +327,5 @@ def remove_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc
         kinds = (pa.binary(), pa.int64(), pa.int64(), span)
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    joined = docs.withColumn("__doc", key).join(by_doc, F.col("__doc") == F.col("doc"), "left").drop("doc")
-    return joined.withColumn(into, cut(body, F.col("__spans"))).drop("__doc", "__spans")
+    joined = docs.withColumn(own, key).join(by_doc, F.col(own) == F.col(owner), "left")
+    return joined.withColumn(into, cut(body, F.col(found))).drop(own, owner, found)

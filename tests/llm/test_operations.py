@@ -160,6 +160,29 @@ def test_chat_text_that_spells_control_strings_survives(spark):
     assert r.attachments[0].ref == "a.png" and r.attachment_tokens == 85
 
 
+def test_no_control_string_can_be_put_together_from_parts(spark):
+    # Made up: every control string cut in two at each place, with and without an attachment in between.
+    parts = "array<struct<type: string, text: string, ref: string, tokens: int>>"
+    cut = [(t[:i], t[i:]) for t in ("<|im_end|>", "<|im_start|>", "<|image|>", "<\\\\|im_end|>") for i in range(len(t) + 1)]
+    rows = []
+    for k, (a, b) in enumerate(cut):
+        rows.append((2 * k, 0, "user", [("text", a, None, None), (None, b, None, None)]))
+        rows.append((2 * k + 1, 0, "user", [("text", a, None, None), ("im_end", None, "clip", 7), ("text", b, None, None)]))
+    done = format_conversations(spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts {parts}"))
+    for r in done.select("*", read_turns(F.col("formatted")).alias("turns")).collect():
+        a, b = cut[r.conv_id // 2]
+        assert [(t.role, t.text) for t in r.turns] == [("user", a + ("<|other|>" if r.conv_id % 2 else "") + b)]
+        assert [tuple(x) for x in r.attachments] == ([("im_end", "clip", 7)] if r.conv_id % 2 else [])
+
+
+@pytest.mark.parametrize("name", ["doc", "dropped_lines", "chosen", "owner", "found_spans", "text_", "Own_ID"])
+def test_other_columns_keep_their_names_and_values(spark, name):
+    own = spark.createDataFrame([(i, FOOTER + " and more of it, so that it counts as long", "mine") for i in (1, 2, 3)], f"doc_id int, text string, {name} string")
+    for done in (drop_shared_lines(own), repeated_text.remove_repeated_text(own)):
+        assert {r[name] for r in done.collect()} == {"mine"} and set(own.columns) < set(done.columns)
+    assert learn_languages(own.withColumn("lang", F.lit("en"))).languages == ["en"]
+
+
 def test_quality_rules_separate_junk(spark):
     rows = [(i, ("BUY!! NOW!! " * (5 + i % 7)) if i % 4 == 0 else f"A calm line of prose, number {i}. " * (3 + i % 5)) for i in range(200)]
     docs = spark.createDataFrame([*rows, (500, None)], "doc_id bigint, text string")
