@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpay.functions.cells import trimmed
 from fleetpay.operators.ledger import COMPONENTS, component_amount
 from fleetpay.operators.rules import DEFAULT_RATES
 from fleetpay.schema import LEDGER_COMPONENT_COLUMNS, MONEY, MONEY_SUM
@@ -148,7 +149,7 @@ def payout_histogram(ledger: DataFrame, width: int = 5000) -> DataFrame:
 
 def package_key() -> Column:
     """package_type trimmed and lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(F.col("package_type")))
+    return F.lower(trimmed("package_type"))
 
 
 def fleet_kpi_cube(ok_ledger: DataFrame) -> DataFrame:

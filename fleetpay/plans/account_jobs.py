@@ -6,16 +6,21 @@ folder under the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpay.operators import accounts, report_refresh
+from fleetpay.operators import accounts, checks, report_refresh
 from fleetpay.operators.coverage import rule_coverage
 from fleetpay.operators.dashboard import rolling_dashboard, summarise_months
+from fleetpay.operators.explain import payout_statements
 from fleetpay.operators.ledger import rule_driven_with_inputs
+from fleetpay.operators.pay_models import forecast_credit, paid_rates
 from fleetpay.operators.reports import payout_report
 from fleetpay.plans.inputs import Inputs
 from fleetpay.plans.writers import write_and_read, write_table
+from fleetpay.schema import MONEY_SUM
 from fleetpay.session import run_folder
 from fleetpay.sources.files import table_exists
 
@@ -93,3 +98,54 @@ def rolling_pay_dashboard(spark: SparkSession, base_dir: str, out: str | None =
         fresh = F.coalesce(F.col("submitted_at") >= F.lit(since).cast("timestamp_ntz"), F.lit(True))
         ledger = ledger.join(inputs.raw_sheets.where(fresh).select("period").distinct(), "period", "left_semi")
     return rolling_dashboard(write_and_read(summarise_months(ledger), path, ["period"]))
+
+
+def estimate_payroll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rates that payroll really pays in each official zone, beside those of the rules."""
+    inputs = Inputs(spark, base_dir)
+    ledger = inputs.with_official_zone(inputs.current_ledger).withColumn("zone", F.col("official_zone"))
+    return paid_rates(ledger, inputs.payments, inputs.rules)
+
+
+def forecast_partner_pay(spark: SparkSession, base_dir: str, since: str = "2026-07-01") -> DataFrame:
+    """What each partner will earn in the coming month, to cap an advance before it exceeds their pay."""
+    return forecast_credit(Inputs(spark, base_dir).current_ledger, since)
+
+
+def close_months(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Close all months: write ledger, quarantine, statements, findings and reconciliation, and sum up what is open.
+
+    Sheets are typed and priced once, into ``<out>/ledger``; everything else is derived from that table. Each
+    table replaces what an earlier run wrote for the same months, so a second run changes nothing.
+    """
+    out = out or run_folder(spark, "close_months")
+    inputs = Inputs(spark, base_dir)
+    ledger = write_and_read(inputs.ledger_all, f"{out}/ledger", ["period"])
+    current, bad = ledger.where("is_current"), F.size("bad_fields") > 0
+    write_table(ledger.where(bad), f"{out}/quarantine", ["period"], whole=True)
+    write_table(payout_statements(current), f"{out}/statements", ["period"])
+    findings = write_and_read(checks.validate_sheets(current, inputs.rules), f"{out}/findings")
+    audit = write_and_read(checks.audit_payouts(inputs.payments, ledger), f"{out}/reconciliation")
+    unpaid = checks.unpaid_sheets(current, inputs.payments)
+
+    of_sheets = ledger.groupBy("period").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.count_if(bad).alias("quarantined"),
+        F.count_if("is_current").alias("sheets"),
+        F.count_if(F.col("is_current") & (F.col("status") == "error")).alias("error_sheets"),
+        F.sum(F.when(F.col("is_current"), F.col("total_payout"))).alias("total_payout"),
+    )
+    counted = [
+        of_sheets,
+        findings.groupBy("period").agg(F.count(F.lit(1)).alias("findings")),
+        unpaid.groupBy("period").agg(F.count(F.lit(1)).alias("unpaid_sheets")),
+        audit.groupBy("period").agg(
+            F.count_if(F.col("status") == "match").alias("matched"), F.count_if(F.col("status") != "match").alias("unmatched")
+        ),
+        inputs.payments.select("period").distinct(),
+    ]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted)
+    figures = [c for c in together.columns if c != "period"]
+    kinds = {c: MONEY_SUM if c == "total_payout" else "bigint" for c in figures}
+    summary = together.groupBy("period").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(kinds[c]).alias(c) for c in figures])
+    return write_and_read(summary, f"{out}/summary")
