@@ -1,29 +1 @@
 """Reusable column expressions: cell typing, money text and rule-rate parsing."""
-
-from fleetpay.functions.cells import (
-    MISSING_MARKERS,
-    count_value,
-    decimal_value,
-    is_bad,
-    is_missing,
-    text_value,
-    trimmed,
-)
-from fleetpay.functions.money import RUPEE, plain, rate_text, rupees, rupees_abs
-from fleetpay.functions.rates import rule_rate
-
-__all__ = [
-    "MISSING_MARKERS",
-    "RUPEE",
-    "count_value",
-    "decimal_value",
-    "is_bad",
-    "is_missing",
-    "plain",
-    "rate_text",
-    "rule_rate",
-    "rupees",
-    "rupees_abs",
-    "text_value",
-    "trimmed",
-]

@@ -111,11 +111,6 @@ ERROR_SQL = (
 )
 
 
-def error_condition() -> Column:
-    """True for sheets that cannot be paid: NULL zone or an unparseable pay input."""
-    return F.expr(ERROR_SQL)
-
-
 def _ledger_projection(sheets: DataFrame, rates: dict, keep: list[str]) -> DataFrame:
     kept = [f"`{c}`" for c in keep]
     rate_columns = [f"`{c}`" for c in sheets.columns if c.startswith("_rate_")]

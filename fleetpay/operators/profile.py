@@ -102,10 +102,6 @@ def distinct_samples(df: DataFrame, n: int = 10, order: str = "sheet_id") -> Dat
     )
 
 
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
-
-
 def summary_stats(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per numeric column, as doubles.
 

@@ -92,12 +92,6 @@ def distinct_sheets(raw: DataFrame) -> DataFrame:
     return sheet_versions(raw).drop("is_current", "versions")
 
 
-# Newest first: a known submission time beats a missing one, later beats earlier,
-# and a larger sheet_id breaks the remaining ties.
-def _newest_first():
-    return [F.col("submitted_at").desc_nulls_last(), F.col("sheet_id").desc()]
-
-
 def sheet_versions(raw: DataFrame) -> DataFrame:
     """Distinct typed sheets with ``is_current`` and ``versions``.
 
