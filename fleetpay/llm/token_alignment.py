@@ -30,7 +30,7 @@ from fleetpay.llm.pieces import Memory, byte_letters
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 STRETCHES = 100_000  # looked up at once
 ROWS = 200  # texts whose alignments are held at once; they take several times the room of the texts
-MEMORY = 120 << 20  # bytes for remembered stretches
+MEMORY = 90 << 20  # bytes for remembered stretches
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r"\s\s|\s\Z")
@@ -201,8 +201,8 @@ def _codes(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    for batch in batches:
-        new, n = np.unique(_codes(batch.column(0))[0], return_counts=True)
+    for part in (batch.slice(start, 10 * ROWS) for batch in batches for start in range(0, batch.num_rows, 10 * ROWS)):
+        new, n = np.unique(_codes(part.column(0))[0], return_counts=True)
         codes, place = np.unique(np.concatenate([codes, new]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([counts, n]), len(codes)).astype(np.int64)
     ids = [pa.array((x & np.uint64(0xFFFFFFFF)).astype(np.int64)) for x in (codes >> np.uint64(32), codes)]
@@ -230,9 +230,11 @@ def score_links(df: DataFrame, counts: DataFrame, links: str = "links", into: st
     @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
     def score(column: pa.Array) -> pa.Array:
         known, counts, best = shared.value
-        codes, ends = _codes(column)
-        place = np.searchsorted(known, codes)
-        sums = [np.append(0, np.cumsum(x[place]))[ends] for x in (best.astype(np.int64), counts)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], ["n_best", "count_sum"])
+        found = [np.empty((2, 0), np.int64)]
+        for start in range(0, len(column), ROWS):  # links take many times the room of their sums
+            codes, ends = _codes(column.slice(start, ROWS))
+            place = np.searchsorted(known, codes)
+            found.append(np.array([np.diff(np.append(0, np.cumsum(x[place], dtype=np.int64))[ends]) for x in (best, counts)]))
+        return pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], ["n_best", "count_sum"])
 
     return df.withColumn(into, score(F.col(links)))
