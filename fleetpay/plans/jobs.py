@@ -20,9 +20,10 @@ from fleetpay.operators.rules import parse_rule_amounts, zone_rate_table
 from fleetpay.operators.sheets import current_sheets as current_of
 from fleetpay.operators.sheets import merge_current, sheet_versions, with_seen_ids
 from fleetpay.plans.inputs import Inputs
-from fleetpay.plans.writers import read_table, write_and_read, write_table
+from fleetpay.plans.writers import write_and_read, write_table
 from fleetpay.schema import LEDGER_COLUMNS, NUMERIC_COLUMNS, TYPED_SHEET_COLUMNS
-from fleetpay.session import ensure_checkpoint_dir, run_folder
+from fleetpay.session import run_folder
+from fleetpay.sources.monthly import MonthlyTable
 
 
 def _out(spark: SparkSession, out: str | None, job: str) -> str:
@@ -60,7 +61,8 @@ def current_sheets(spark: SparkSession, base_dir: str, out: str | None = None) -
     The table at ``<out>`` keeps one row per (partner_id, period) and the
     distinct sheet ids seen for it. A later submission replaces the stored
     row; an earlier one or a rerun changes nothing. Only the periods present
-    in the input are rewritten.
+    in the input are rewritten, as a new version of the table
+    (:class:`fleetpay.sources.monthly.MonthlyTable`).
     """
     out = _out(spark, out, "current_sheets")
     inputs = Inputs(spark, base_dir)
@@ -71,18 +73,9 @@ def current_sheets(spark: SparkSession, base_dir: str, out: str | None = None) -
 
 def upsert_current(spark: SparkSession, incoming: DataFrame, path: str) -> DataFrame:
     """Merge current-sheet rows (with ``seen_ids``) into the table at ``path`` and return it."""
-    from fleetpay.sources.files import table_exists
-
-    if table_exists(spark, path):
-        stored = spark.read.schema(incoming.schema).parquet(path).select(*incoming.columns)
-        touched = incoming.select("period").distinct()
-        affected = stored.join(touched, "period", "left_semi")
-        ensure_checkpoint_dir(spark)
-        merged = merge_current(affected, incoming).select(*incoming.columns).checkpoint()
-    else:
-        merged = incoming
-    write_table(merged, path, ["period"])
-    return read_table(spark, path, incoming)
+    table = MonthlyTable(spark, path, incoming.schema)
+    table.merge(incoming, merge_current)
+    return table.read()
 
 
 # ---------------------------------------------------------------- pay

@@ -2,12 +2,13 @@
 
 Each job reads a stream of files, keeps its progress in a checkpoint folder
 and writes to tables under a root folder, so a stopped job resumes where it
-left off. Jobs that keep the newest submission add each batch in a folder of its
-own and merge on reading, so a batch replayed after a failure changes nothing. Their final tables are the same for any split of the stream into
-batches.
+left off. Jobs that keep the newest submission merge each batch into a stored table as
+a version of its own, so a batch replayed after a failure changes nothing. Their final tables
+are the same for any split of the stream into batches.
 
-``run`` drives a job to the end of the currently available input
-(``Trigger.AvailableNow``); pass ``available_now=False`` to keep it running.
+A job runs to the end of the input there is and returns its result, which is empty if nothing
+has arrived yet. With ``available_now=False`` it goes on, and returns the running query (or
+queries) for the caller to watch and stop.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from fleetpay.operators.ledger import ledger_with_inputs
 from fleetpay.operators.reports import lateness_days
 from fleetpay.operators.sheets import sheet_versions, type_sheets
 from fleetpay.schema import LEDGER_COLUMNS, PAYMENTS_SCHEMA, RAW_SHEET_SCHEMA
+from fleetpay.sources.files import table_exists
+from fleetpay.sources.monthly import MonthlyTable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -72,13 +75,9 @@ def newest_per_month(df: DataFrame) -> DataFrame:
     )
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add the rows of a batch to a table, in a folder of the batch's own.
-
-    Earlier batches are never rewritten, so a crash in mid-write loses nothing: the batch is replayed
-    and replaces its own folder.
-    """
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+def _written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table that a stream appends to; empty before its first batch."""
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 STREAM_LEDGER_COLUMNS = ["partner_id", "period", "sheet_id"] + [
@@ -88,27 +87,31 @@ STREAM_LEDGER_COLUMNS = ["partner_id", "period", "sheet_id"] + [
 
 def streaming_ledger(
     spark: SparkSession, sheets: DataFrame, rules: DataFrame, root: str, available_now: bool = True
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Keep a ledger of the current sheet of every partner-month as sheets stream in.
 
-    Each micro-batch is typed, reduced to its newest submission per month,
-    priced against the static rule sheet and added to ``<root>/ledger``. Readers
-    keep the newest submission of each month, so late sheets are still applied and
-    an older submission or a repeat changes nothing. Returns the ledger.
+    Each micro-batch is typed, reduced to its newest submission per month, priced against
+    the static rule sheet and merged into ``<root>/ledger``, which holds one row per partner and
+    month. Late sheets are still applied; an older submission or a repeat changes nothing.
     """
-    table = f"{root}/ledger"
+
+    def priced(batch: DataFrame) -> DataFrame:
+        current = sheet_versions(batch).where("is_current").drop("versions")
+        return ledger_with_inputs(current, rules).select(*STREAM_LEDGER_COLUMNS, "submitted_at")
+
+    table = MonthlyTable(spark, f"{root}/ledger", priced(spark.createDataFrame([], RAW_SHEET_SCHEMA)).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = sheet_versions(batch).where("is_current").drop("is_current", "versions")
-        priced = ledger_with_inputs(current.withColumn("is_current", F.lit(True)), rules)
-        write_batch(priced.select(*STREAM_LEDGER_COLUMNS, "submitted_at"), table, batch_id)
+        table.merge(priced(batch), lambda stored, new: newest_per_month(stored.unionByName(new)), batch_id)
 
     writer = sheets.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
-    _run(writer, available_now)
-    return newest_per_month(spark.read.parquet(table).drop("batch")).select(*STREAM_LEDGER_COLUMNS)
+    query = _run(writer, available_now)
+    return table.read().select(*STREAM_LEDGER_COLUMNS) if available_now else query
 
 
-def streaming_sheet_dedup(spark: SparkSession, sheets: DataFrame, root: str, available_now: bool = True) -> DataFrame:
+def streaming_sheet_dedup(
+    spark: SparkSession, sheets: DataFrame, root: str, available_now: bool = True
+) -> DataFrame | StreamingQuery:
     """Append every distinct sheet once to ``<root>/sheets``, whatever the delay of a repeat.
 
     Spark's streaming de-duplication keeps the seen sheet ids in its state
@@ -123,8 +126,8 @@ def streaming_sheet_dedup(spark: SparkSession, sheets: DataFrame, root: str, ava
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")
     )
-    _run(writer, available_now)
-    return spark.read.schema(RAW_SHEET_SCHEMA).parquet(f"{root}/sheets")
+    query = _run(writer, available_now)
+    return _written(spark, f"{root}/sheets", RAW_SHEET_SCHEMA) if available_now else query
 
 
 ALERT_COLUMNS = ["sheet_id", "partner_id", "period", "submitted_at", "column", "problem"]
@@ -132,7 +135,7 @@ ALERT_COLUMNS = ["sheet_id", "partner_id", "period", "submitted_at", "column", "
 
 def streaming_validation_alerts(
     spark: SparkSession, sheets: DataFrame, rules: DataFrame, root: str, available_now: bool = True
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Append data-quality alerts for every distinct submission as it arrives.
 
     Repeats are dropped by the streaming de-duplication, so a repeated row
@@ -148,8 +151,8 @@ def streaming_validation_alerts(
         .option("checkpointLocation", f"{root}/checkpoint")
         .outputMode("append")
     )
-    _run(writer, available_now)
-    return spark.read.schema(alerts.schema).parquet(f"{root}/alerts")
+    query = _run(writer, available_now)
+    return _written(spark, f"{root}/alerts", alerts.schema) if available_now else query
 
 
 def streaming_period_totals(
@@ -159,28 +162,30 @@ def streaming_period_totals(
     root: str,
     allowance_days: int = 35,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Monthly payout totals per hub from the sheet stream, closing months after an allowance.
 
     A submission is accepted when it arrives at most ``allowance_days`` after
     its month ends (and its arrival time is known); others are dropped and
-    counted. Every batch adds its priced submissions to ``<root>/submissions``; the
-    totals are read from there. Once all submissions within a month's allowance
+    counted. Every batch merges its priced submissions into ``<root>/submissions``, a row
+    a sheet; the totals are read from there. Once all submissions within a month's allowance
     are in, later ones change only the count of dropped sheets.
     """
-    table = f"{root}/submissions"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        late = lateness_days()
-        priced = ledger_with_inputs(sheet_versions(batch), rules).select(
+    def priced(batch: DataFrame) -> DataFrame:
+        return ledger_with_inputs(sheet_versions(batch), rules).select(
             "sheet_id", "partner_id", "period", "hub_code", "submitted_at", "total_payout", "status",
-            F.coalesce(late <= allowance_days, F.lit(False)).alias("accepted"),
+            F.coalesce(lateness_days() <= allowance_days, F.lit(False)).alias("accepted"),
         )
-        write_batch(priced, table, batch_id)
+
+    table = MonthlyTable(spark, f"{root}/submissions", priced(spark.createDataFrame([], RAW_SHEET_SCHEMA)).schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(priced(batch), lambda stored, new: stored.unionByName(new).dropDuplicates(["sheet_id"]), batch_id)
 
     writer = sheets.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
-    _run(writer, available_now)
-    return period_totals(spark.read.parquet(table).drop("batch"))
+    query = _run(writer, available_now)
+    return period_totals(table.read()) if available_now else query
 
 
 def period_totals(submissions: DataFrame) -> DataFrame:
@@ -211,7 +216,7 @@ def streaming_payment_match(
     root: str,
     window_days: int = 400,
     available_now: bool = True,
-) -> DataFrame:
+) -> DataFrame | list[StreamingQuery]:
     """Match payment lines to filed sheets as both streams arrive.
 
     Each stream is appended once to a table under ``root``, without repeats: payment lines by id,
@@ -222,11 +227,13 @@ def streaming_payment_match(
     _use_rocksdb(spark)
     lines = payments.select("payment_id", "sheet_id", "partner_id", "paid_at").dropDuplicates(["payment_id"])
     filed = sheets.where("submitted_at IS NOT NULL").select("sheet_id", "submitted_at").dropDuplicates()
-    for name, rows in (("payments", lines), ("filed", filed)):
+    streams, queries = {"payments": lines, "filed": filed}, []
+    for name, rows in streams.items():
         writer = rows.writeStream.format("parquet").option("path", f"{root}/{name}").outputMode("append")
-        _run(writer.option("checkpointLocation", f"{root}/checkpoint_{name}"), available_now)
-    stored = [spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name, rows in (("payments", lines), ("filed", filed))]
-    return payment_matches(*stored, window_days)
+        queries.append(_run(writer.option("checkpointLocation", f"{root}/checkpoint_{name}"), available_now))
+    if not available_now:
+        return queries
+    return payment_matches(*[_written(spark, f"{root}/{name}", rows.schema) for name, rows in streams.items()], window_days)
 
 
 def payment_matches(lines: DataFrame, filed: DataFrame, window_days: int = 400) -> DataFrame:

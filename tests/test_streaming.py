@@ -9,11 +9,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetpay.operators.ledger import ledger_with_inputs
 from fleetpay.operators.sheets import sheet_versions
 from fleetpay.plans.inputs import Inputs
+from fleetpay.sources.monthly import MonthlyTable
 from fleetpay.streaming import jobs as stream
 
 PARTS = 5
@@ -66,17 +68,18 @@ def test_streaming_ledger_equals_batch(spark, sf, scratch, sheet_parts):
     assert out.exceptAll(expected).count() == 0
 
 
-def test_a_batch_that_fails_in_mid_write_is_replayed(spark, sf, scratch, sheet_parts, monkeypatch):
-    inputs, whole_write, failed = Inputs(spark, sf("0.001")), stream.write_batch, []
+@pytest.mark.parametrize("folder", ["/rows/version=1", "/lists/version=1"])
+def test_a_batch_that_fails_in_mid_write_is_replayed(spark, sf, scratch, sheet_parts, monkeypatch, folder):
+    inputs, whole_write, failed = Inputs(spark, sf("0.001")), DataFrameWriter.parquet, []
 
-    def write(rows, path, batch_id):
-        if batch_id == 1 and not failed:  # a crash made up for the test: part of the rows, then an error
-            failed.append(batch_id)
-            whole_write(rows.limit(5), path, batch_id)
+    def write(self, path, *args, **kwargs):
+        whole_write(self, path, *args, **kwargs)
+        if path.endswith(folder) and not failed:  # a crash made up for the test: files without the mark of a whole write
+            failed.append(path)
+            os.remove(f"{path}/_SUCCESS")
             raise OSError("lost the driver")
-        whole_write(rows, path, batch_id)
 
-    monkeypatch.setattr(stream, "write_batch", write)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
     arrive(sheet_parts, f"{scratch}/incoming")
 
     def run():
@@ -86,11 +89,43 @@ def test_a_batch_that_fails_in_mid_write_is_replayed(spark, sf, scratch, sheet_p
     with pytest.raises(Exception, match="lost the driver"):
         run()
     expected = inputs.current_ledger.select(*stream.STREAM_LEDGER_COLUMNS)
+    stored = MonthlyTable(spark, f"{scratch}/ledger/ledger", expected.schema)
+    assert stored.latest() == 0 and 0 < stored.read().count() < expected.count()
     out = run()
-    assert failed and out.count() == expected.count()
+    assert failed and stored.read().count() == out.count() == expected.count()  # one row a partner and month
     assert out.exceptAll(expected).count() == 0
 
 
+def test_streams_without_any_file_give_empty_tables(spark, sf, scratch):
+    rules = Inputs(spark, sf("0.001")).rules
+    os.makedirs(f"{scratch}/none")
+    sheets = lambda: stream.sheet_stream(spark, f"{scratch}/none")
+    payments = stream.payment_stream(spark, f"{scratch}/none")
+    results = [
+        stream.streaming_ledger(spark, sheets(), rules, f"{scratch}/a"),
+        stream.streaming_sheet_dedup(spark, sheets(), f"{scratch}/b"),
+        stream.streaming_validation_alerts(spark, sheets(), rules, f"{scratch}/c"),
+        stream.streaming_period_totals(spark, sheets(), rules, f"{scratch}/d"),
+        stream.streaming_payment_match(spark, payments, sheets(), f"{scratch}/e"),
+    ]
+    assert all(r.columns and r.count() == 0 for r in results)
+
+
+def test_a_lasting_stream_is_handed_back(spark, sf, scratch, sheet_parts):
+    inputs = Inputs(spark, sf("0.001"))
+    arrive(sheet_parts, f"{scratch}/incoming")
+    run = lambda **how: stream.streaming_ledger(
+        spark, stream.sheet_stream(spark, f"{scratch}/incoming"), inputs.rules, f"{scratch}/ledger", **how
+    )
+    query = run(available_now=False)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert run().count() == inputs.current.count()
+
+
 def test_period_totals_of_late_sheets_alone(spark, sf, scratch):
     inputs = Inputs(spark, sf("0.001"))
     late = inputs.raw_sheets.where("submitted_at IS NULL")
