@@ -47,7 +47,7 @@ def drop_shared_lines(
     shared = pairs.groupBy("h1", "h2").agg(F.count("one").alias("n_docs"), F.max("doc").alias("keeper"))
     path = run_folder(spark, "shared-lines")
     shared.where(F.col("n_docs") >= min_docs).write.mode("overwrite").parquet(path)
-    gone, owner = free_name(docs, "dropped_lines"), free_name(docs, "owner")
+    gone, owner, lined = (free_name(docs, name) for name in ("dropped_lines", "owner", "all_lines"))
     dropped = (
         lines.join(spark.read.parquet(path), ["h1", "h2"])
         .where(~F.col("doc").eqNullSafe(F.col("keeper")))
@@ -57,14 +57,16 @@ def drop_shared_lines(
     added = ("kept_text", "n_lines", "n_dropped")
     rows = docs.select([c for c in docs.columns if c not in added or c in (text, doc_id)])
     joined = rows.join(dropped, rows[doc_id].eqNullSafe(dropped[owner]), "left").drop(owner)
-    split = F.split(F.coalesce(rows[text], F.lit("")), "\n")
+    joined = joined.withColumn(lined, F.split(F.coalesce(rows[text], F.lit("")), "\n"))
+    # The positions left, and a look at each: steps grow with the lines of a text, not with their square.
+    left = F.array_except(F.sequence(F.lit(0), F.size(lined) - 1), gone)
     kept = F.when(F.col(gone).isNull(), F.coalesce(rows[text], F.lit(""))).otherwise(
-        F.array_join(F.filter(split, lambda line, at: ~F.array_contains(gone, at)), "\n")
+        F.array_join(F.transform(left, lambda at: F.get(lined, at)), "\n")
     )
     return joined.withColumns(
         {
             "kept_text": kept,
-            "n_lines": F.size(split).cast("long"),
+            "n_lines": F.size(lined).cast("long"),
             "n_dropped": F.coalesce(F.array_size(gone), F.lit(0)).cast("long"),
         }
-    ).drop(gone)
+    ).drop(gone, lined)
