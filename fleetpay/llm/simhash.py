@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints, compared in bit slices.
 
-Two fingerprints that differ in at most RADIUS of 64 bits agree on at least two of six bit groups.
-Fingerprints are therefore dealt by every pair of groups, and only those with equal keys are
-compared. Within a task the fingerprints are stored as vertical bit planes: one machine word holds
+Two fingerprints that differ in at most 4 of 64 bits agree on at least two of six bit groups, three of
+seven or four of eight. Fingerprints are therefore dealt by every choice of so many groups, and only
+those with equal keys are compared. More fingerprints get longer keys, so that few meet by chance. Within a task the fingerprints are stored as vertical bit planes: one machine word holds
 the same bit of 64 fingerprints. A fingerprint is compared with 64 others at once by adding the
 differing bits of each plane to carry-save counters, and is dropped from the block as soon as
 all 64 exceed the radius.
@@ -14,6 +14,7 @@ in a key, each task returns only those that connect its fingerprints, not every
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -26,12 +27,21 @@ from fleetpay.llm.components import connected_components
 from fleetpay.session import run_folder
 
 SEED = 42
-GROUPS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))  # first bit and width
-RADIUS = 4  # the six groups above serve this radius and smaller ones
+RADIUS = 4
+BY_CHANCE = 64  # at most so many unrelated fingerprints share a key on average
 CELL = 8192  # keys with more fingerprints are compared in pairs of parts of about this size
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def bit_groups(n: int, radius: int) -> list[tuple[int, int]]:
+    """First bit and width of the groups that ``n`` fingerprints are dealt by; all but ``radius`` of them make a key."""
+    for count in range(radius + 2, 64):
+        widths = [64 // count + (k < 64 % count) for k in range(count)]
+        if n <= BY_CHANCE << sum(widths[radius:]):
+            break
+    return list(zip(accumulate(widths, initial=0), widths))
+
+
 def shingle_hashes(text: str | None, size: int) -> list[int]:
     """XXH64 of every run of ``size`` words (A-Z in lower case); of all words if there are fewer."""
     words = (text or "").encode("utf-8", "replace").lower().split()
@@ -182,8 +192,6 @@ def near_duplicates(
     empty texts have fingerprint 0 and link to each other. Repeated rows are returned; other columns
     are not. An id must not be null.
     """
-    if radius > RADIUS:
-        raise ValueError(f"a radius over {RADIUS} needs more bit groups")
     spark = docs.sparkSession
     path = run_folder(spark, "simhash")
     marked = add_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), size=size)
@@ -195,9 +203,11 @@ def near_duplicates(
     def bits(group: tuple[int, int]) -> F.Column:
         return F.shiftrightunsigned("simhash", group[0]).bitwiseAND((1 << group[1]) - 1)
 
+    groups = bit_groups(distinct.count(), radius)
+    choices = list(combinations(groups, len(groups) - radius))
     keys = [
-        F.shiftleft(F.shiftleft(bits(a), 11).bitwiseOR(bits(b)), 4).bitwiseOR(F.lit(number).cast("long"))
-        for number, (a, b) in enumerate(combinations(GROUPS, 2))
+        reduce(lambda key, group: F.shiftleft(key, group[1]).bitwiseOR(bits(group)), chosen, F.lit(number).cast("long"))
+        for number, chosen in enumerate(choices)
     ]
     keyed = distinct.select("simhash", "node", F.explode(F.array(*keys)).alias("bucket"))
     large = keyed.groupBy("bucket").count().where(F.col("count") > CELL)
@@ -211,7 +221,7 @@ def near_duplicates(
     dealt = sized.select("bucket", F.explode(cells).alias("cell"), "simhash", "node")
     dealt = dealt.repartition("bucket", "cell").sortWithinPartitions("bucket", "cell")
     links = dealt.mapInArrow(_links_of(radius), "a long, b long")
-    groups = connected_components(links)
-    labels = distinct.join(groups, "node", "left").select("simhash", F.coalesce("component", "node").alias("component_id"))
+    connected = connected_components(links)
+    labels = distinct.join(connected, "node", "left").select("simhash", F.coalesce("component", "node").alias("component_id"))
     labels.write.mode("overwrite").parquet(f"{path}/labels")
     return marked.join(spark.read.parquet(f"{path}/labels"), "simhash").select("doc_id", "simhash", "component_id")
