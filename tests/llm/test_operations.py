@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
@@ -93,6 +94,14 @@ def test_shared_lines_stay_in_the_last_document(docs, texts):
     assert drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_lines_of_a_very_long_text(spark):
+    own = [str(i) for i in range(300_000)]
+    text = "\n".join(x for i, line in enumerate(own) for x in (line, f"a menu line that many documents share {i % 50_000}"))
+    docs = spark.createDataFrame([(i, text) for i in (1, 2, 3)], "doc_id int, text string")
+    got = {r.doc_id: r for r in drop_shared_lines(docs).collect()}
+    assert got[1].kept_text == "\n".join(own) and got[1].n_dropped == 300_000 and got[3].kept_text == text
+
+
 def test_close_pairs_equal_brute_force():
     random = np.random.default_rng(1)
     values = random.integers(0, 1 << 63, 300, dtype=np.uint64)
@@ -110,6 +119,21 @@ def test_near_duplicates_and_large_keys(spark, docs, monkeypatch):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("n", "count"), [(0, 6), (1 << 26, 6), (1 << 28, 7), (1 << 34, 8)])
+def test_close_fingerprints_agree_on_a_key(n, count):
+    groups = simhash.bit_groups(n, 4)
+    assert groups[0][0] == 0 and sum(w for _, w in groups) == 64 and len(groups) == count
+    worst = sum(1 << first for first, _ in groups[:4])  # each bit in a group of its own
+    assert sum(worst >> first & (1 << width) - 1 == 0 for first, width in groups) == count - 4
+
+
+def test_longer_keys_give_the_same_groups(docs, monkeypatch):
+    expected = sorted(map(tuple, simhash.near_duplicates(docs).collect()))
+    longer = simhash.bit_groups(1 << 28, 4)
+    monkeypatch.setattr(simhash, "bit_groups", lambda n, radius: longer)
+    assert sorted(map(tuple, simhash.near_duplicates(docs).collect())) == expected
+
+
 def test_a_group_over_many_batches_is_compared_whole():
     n = 1 << 18  # from so many rows on, groups are compared as soon as they end
     bucket = np.concatenate([np.arange(n), np.full(12, n - 1), np.full(3, n)])
@@ -135,6 +159,41 @@ def test_contamination_leads_back_to_the_text(spark, docs):
     assert text[span["start"] : span["end"]] == PASSAGE.upper().replace(" ", " - ")
 
 
+def test_a_benchmark_in_several_passes_gives_the_same(spark, docs):
+    words = PASSAGE.split()
+    # Made up: items that overlap in the text, one without an id, one in two rows.
+    items = [("a", " ".join(words[:14])), ("b", " ".join(words[3:])), (None, "the lazy dog"), ("c", "short"), ("a", "lazy dog while"), ("d", None)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    docs = docs.union(docs.where("doc_id = 7")).withColumn("every_hit", F.lit(1))
+    at_once, in_parts = (
+        mark_contamination(docs, benchmark, max_chars=size).orderBy("doc_id").collect() for size in (1000, 80)
+    )
+    assert at_once == in_parts and len(at_once) == 14
+    assert at_once[6].contamination.items == ["a", "b"] and at_once[6].contamination.n_hit == len(words)
+
+
+def test_items_are_found_like_by_brute_force(spark):
+    r = random.Random(3)
+    text = lambda n: " ".join(r.choice(("a", "B", "c7", "é")) + r.choice(("", "", ",")) for _ in range(n))
+    benchmark = [(str(i), text(r.choice((0, 2, 5, 13, 14, 16)))) for i in range(12)]
+    texts = [" - ".join([text(r.randrange(30)), r.choice(benchmark)[1].upper(), text(r.randrange(200))]) for _ in range(60)]
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in mark_contamination(docs, spark.createDataFrame(benchmark, "item_id string, text string")).collect():
+        words, hit, found = split(row.text), set(), set()
+        for item, t in benchmark:
+            own = split(t)
+            size = min(13, len(own))
+            for k in range(len(own) - size + 1 if own else 0):
+                for at in range(len(words) - size + 1):
+                    if words[at : at + size] == own[k : k + size]:
+                        hit |= set(range(at, at + size))
+                        found.add(item)
+        got = row.contamination
+        assert (got.n_words, got.n_hit, got.items) == (len(words), len(hit), sorted(found))
+        assert got.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
+
+
 def test_fingerprints(docs):
     marked = docs.select("doc_id", fingerprint(F.col("text")).alias("f"), fingerprint(F.concat("text", F.lit(" more"))).alias("g"))
     got = {r.doc_id: r for r in marked.withColumn("near", likeness(F.col("f"), F.col("g"))).collect()}
