@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from fleetpay.operators.explain import label_amounts, payout_formula, payout_line_items, payout_statements
 from fleetpay.operators.ledger import ledger_with_inputs, payout_ledger, rule_driven_ledger
+from fleetpay.operators.reports import top_earners
 from fleetpay.operators.rules import parse_rule_amounts
 from fleetpay.operators.sheets import sheet_versions, type_sheets
 from tests.rows import STOCK_RULES, rules_df, sheet, sheets_df
@@ -187,3 +192,17 @@ def test_zone_rates_match_a_scan_of_the_rules(spark, sf):
                 break
         assert (rule_id, rate) == expected, zone
     assert len(got) == inputs.zones.where("zone IS NOT NULL").distinct().count()
+
+
+@pytest.mark.parametrize(
+    "job", [lambda ledger: top_earners(ledger.where(F.col("is_current") & (F.col("status") == "ok")))], ids=["top_earners"]
+)
+def test_generated_code_is_small_enough_to_be_compiled(spark, capsys, job):
+    rows = job(ledger_with_inputs(sheet_versions(sheets_df(spark, [sheet(1)])), rules_df(spark)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the final plan is then known before it runs
+    try:
+        rows.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # the JVM interprets longer methods
