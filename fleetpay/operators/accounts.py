@@ -149,15 +149,14 @@ def explain_cost_change(current_ledger: DataFrame) -> DataFrame:
     components of those who stayed. Months of a hub without a month before have no rows.
     """
     paid = current_ledger.where("status <> 'error'").select("hub_code", "partner_id", "period", "total_payout", _amounts().alias("now"))
-    # Each row counts in its own month and, with the sign turned, in the next.
-    none = F.lit(None)
-    own = paid.select("hub_code", "partner_id", "period", "total_payout", "now", none.cast(MONEY).alias("old_total"), none.cast("array<decimal(18,2)>").alias("old"))
-    last = paid.select(
-        "hub_code", "partner_id", F.add_months("period", 1).alias("period"),
-        none.cast(MONEY).alias("total_payout"), none.cast("array<decimal(18,2)>").alias("now"), F.col("total_payout").alias("old_total"), F.col("now").alias("old"),
-    )
+    # Each row counts in its own month and, with the sign turned, in the next. Both come from one pass over the ledger.
     columns = ["total_payout", "now", "old_total", "old"]
-    pairs = own.unionByName(last).groupBy("hub_code", "period", "partner_id").agg(*[F.max(c).alias(c) for c in columns])
+    both = """inline(array(
+        struct(period, total_payout, now, CAST(NULL AS DECIMAL(18,2)) AS old_total, CAST(NULL AS ARRAY<DECIMAL(18,2)>) AS old),
+        struct(add_months(period, 1) AS period, NULL AS total_payout, NULL AS now, total_payout AS old_total, now AS old)))"""
+    pairs = paid.selectExpr("hub_code", "partner_id", both).groupBy("hub_code", "period", "partner_id").agg(
+        *[F.max(c).alias(c) for c in columns]
+    )
     joined, left = F.col("old").isNull(), F.col("now").isNull()
     stayed = ~joined & ~left
 

@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpay.operators import accounts, report_refresh
+from fleetpay.operators.ledger import ledger_with_inputs
 from fleetpay.operators.names import known_names, suggest_names
 from fleetpay.operators.reports import hub_period_payout, payout_report
+from fleetpay.operators.sheets import sheet_versions
 from fleetpay.plans import account_jobs as jobs
 from fleetpay.plans import account_sql as sql
 from fleetpay.plans.inputs import Inputs
 from fleetpay.schema import PAYMENTS_SCHEMA
 from tests.compare import assert_same_rows, duck
+from tests.rows import rules_df, sheet, sheets_df
 
 CASES = [
     (jobs.settle_partner_accounts, sql.SETTLED_ACCOUNTS_SQL),
@@ -84,6 +87,12 @@ def test_effects_sum_to_a_hubs_cost_change(spark, base):
     assert sums == expected and set(effects.values()) <= {10}
 
 
+def test_cost_changes_compute_the_ledger_once(spark, capsys):
+    ledger = ledger_with_inputs(sheet_versions(sheets_df(spark, [sheet(1)])), rules_df(spark))
+    accounts.explain_cost_change(ledger).explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD[sheet_id") == 1
+
+
 def test_a_refreshed_report_equals_a_new_one(spark, base, scratch):
     inputs = Inputs(spark, base)
     changes = jobs.refresh_payout_report(spark, base, out=scratch).collect()
