@@ -195,7 +195,7 @@ def test_zone_rates_match_a_scan_of_the_rules(spark, sf):
 
 
 @pytest.mark.parametrize(
-    "job", [lambda ledger: top_earners(ledger.where(F.col("is_current") & (F.col("status") == "ok")))], ids=["top_earners"]
+    "job", [payout_formula, lambda ledger: top_earners(ledger.where(F.col("is_current") & (F.col("status") == "ok")))], ids=["formula", "top_earners"]
 )
 def test_generated_code_is_small_enough_to_be_compiled(spark, capsys, job):
     rows = job(ledger_with_inputs(sheet_versions(sheets_df(spark, [sheet(1)])), rules_df(spark)))
