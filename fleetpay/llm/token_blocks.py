@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpay.llm.pieces import PieceCache, byte_letters
+from fleetpay.llm.word_table import ByteLevelWords, WordTable, cut_words, groups, joined
 from fleetpay.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -106,28 +105,16 @@ def decode_segment(block: dict, k: int, n: int, table: FrequencyTable) -> np.nda
     return ids
 
 
-_tokenizers: dict[int, PieceCache] = {}
+_tables: dict[int, WordTable] = {}
 
 
-def _tokenizer(shared) -> PieceCache:
-    """One tokenizer and piece cache per Python worker."""
-    key, content = shared.value
-    if key not in _tokenizers:
-        from tokenizers import Tokenizer
-
-        # The cache has split the texts as this tokenizer would, so pieces go straight to its merges.
-        split_into_tokens, letters = Tokenizer.from_str(content).model.tokenize, byte_letters()
-
-        def ids(pieces: list[str]) -> list[bytes]:
-            written = (
-                p.replace(" ", letters[32]) if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(letters)
-                for p in pieces
-            )
-            return [array("I", [t.id for t in split_into_tokens(p)]).tobytes() for p in written]
-
-        _tokenizers.clear()
-        _tokenizers[key] = PieceCache(ids)
-    return _tokenizers[key]
+def _table(shared) -> WordTable:
+    """The ids of words that a Python worker has met, one table per worker."""
+    key, vocabulary = shared.value
+    if key not in _tables:
+        _tables.clear()
+        _tables[key] = WordTable(ByteLevelWords(vocabulary))
+    return _tables[key]
 
 
 def tokenize(df: DataFrame, text: str, into: str, end_id: int, tokenizer_dir: str | None = None) -> DataFrame:
@@ -139,11 +126,14 @@ def tokenize(df: DataFrame, text: str, into: str, end_id: int, tokenizer_dir: st
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        cache, out = _tokenizer(shared), []
-        for start in range(0, len(texts), 500):
-            coded = cache.encode_texts([t or "" for t in texts.slice(start, 500).to_pylist()])
-            out += [ids + end for ids in coded]
-        return pa.array(out, pa.binary())
+        out = [pa.array([], pa.binary())]
+        for some in groups(texts):
+            words, firsts = cut_words(some)
+            places, ids = _table(shared).look_up(words)
+            ids = pa.concat_arrays([ids, pa.array([end], pa.binary())])
+            places = np.insert(places, firsts[1:], len(ids) - 1)  # the end id after the last word of each text
+            out.append(joined(ids.take(pa.array(places)), firsts + np.arange(len(firsts))))
+        return pa.concat_arrays(out)
 
     return df.withColumn(into, encode(F.col(text)))
 

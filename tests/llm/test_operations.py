@@ -24,6 +24,7 @@ from fleetpay.llm.line_dedup import drop_shared_lines
 from fleetpay.llm.pieces import PATTERN, PieceCache, slices
 from fleetpay.llm.quality import fit_rules, score_quality
 from fleetpay.llm.token_blocks import TOKENIZER_FILE, read_token_blocks, write_token_blocks
+from fleetpay.llm.word_table import ByteLevelWords, WordTable, cut_words, groups, joined
 from tests.llm.rows import FOOTER, PASSAGE, documents
 
 
@@ -71,6 +72,33 @@ def test_token_blocks_hold_every_id_in_order(spark, docs, texts, scratch):
     assert read_token_blocks(spark, f"{scratch}/none").count() == 0
 
 
+def test_words_are_encoded_once_and_as_the_library_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+        vocabulary = f.read()
+    library, encode, asked = Tokenizer.from_str(vocabulary), ByteLevelWords(vocabulary), []
+    library.encode_special_tokens = True
+    table = WordTable(lambda words: asked.extend(words.to_pylist()) or encode(words))
+    r = random.Random(1)
+    letters = ["a", "The", " ", "  ", "é", "à", "日", "\t", "\n", "\u3000", "\xa0", "'s", "1", "—", "“", ".", "\x00", "<|endoftext|>"]
+    texts = ["".join(r.choices(letters, k=r.randint(0, 12))) for _ in range(2000)] + ["  ", " ", "", None]
+    expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    for after_space in (True, False, True):
+        got = []
+        for some in groups(pa.array(["left out", *texts]).slice(1), 5000):
+            words, firsts = cut_words(some, after_space)
+            places, ids = table.look_up(words)
+            got += joined(ids.take(pa.array(places)), firsts).to_pylist()
+        assert got == expected
+    assert len(asked) == len(set(asked))
+
+
+def test_token_blocks_of_white_space(spark, scratch):
+    docs = spark.createDataFrame([(1, "  "), (2, " "), (3, "\n\n")], "doc_id long, text string")
+    write_token_blocks(docs, scratch)
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in read_token_blocks(spark, scratch).collect()}
+    assert got == {1: [220, 220, 2], 2: [220, 2], 3: [628, 2]}
+
+
 def test_repeated_text_is_removed_from_later_documents(docs, texts):
     size, first = repeated_text.LENGTH, {}
     raw = {i: t.encode() for i, t in texts.items()}
