@@ -1,9 +1,8 @@
 """Which tokens of one vocabulary stand for which tokens of another.
 
 A text is encoded by a byte-level BPE vocabulary (A) and by a SentencePiece vocabulary (B). Byte offsets
-where tokens of both end cut it into groups; the two tokens that end there are linked. The libraries'
-own spans give coarse cuts: character offsets for A, byte spans for B. They are too coarse where a
-character is spread over several tokens, so those tokens are measured by the bytes they decode to.
+where tokens of both end cut it into groups; the two tokens that end there are linked. The offsets follow
+from the bytes that each token stands for.
 
 Neither vocabulary merges across a single space between two words. Words repeat, so each different
 stretch between such spaces is aligned once and remembered while memory lasts.
@@ -12,11 +11,8 @@ stretch between such spaces is aligned once and remembered while memory lasts.
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,127 +21,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpay.llm.pieces import Memory, byte_letters
+from fleetpay.llm.word_table import ByteLevelWords, WordTable, bounds, content, cut_words, groups, joined
 
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-STRETCHES = 100_000  # looked up at once
 ROWS = 200  # texts whose alignments are held at once; they take several times the room of the texts
-MEMORY = 90 << 20  # bytes for remembered stretches
+GROUP, MEMORY = 2 << 20, 16 << 20  # bytes of text whose words are looked up at once, and of remembered words
 
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_ODD_SPACE = re.compile(r"\s\s|\s\Z")
 
+def _sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sums of runs of values: from each place in ``firsts`` to the next."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[firsts])
 
-class Aligned(NamedTuple):
-    """The alignment of a text. Stretches of it are remembered as plain tuples of the same four parts."""
 
-    n_a: int
-    n_b: int
-    groups: str  # a1,a2|b1;a3|b2,b3
-    links: bytes  # pairs of ids, A and B in turn, as little-endian uint32
-
-
-def stretches(text: str) -> list[str]:
-    """A text cut at single spaces between words, which are left out."""
-    odd = text[:1].isspace() or _ODD_SPACE.search(text)
-    return _BETWEEN_WORDS.split(text) if odd else text.split(" ")
+def _binary(values: list[bytes]) -> pa.Array:
+    return pa.array(values, pa.binary())
 
 
 class Aligner:
     """Aligns texts for one pair of vocabularies."""
 
-    ENTRY = 400  # bytes that Python needs for a remembered stretch besides its characters and tokens
-
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        byte_of = {letter: byte for byte, letter in byte_letters().items()}
-        words = {i: token for token, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.a_bytes = {i: bytes([byte_of[c] for c in token]) for i, token in words.items() if byte_of.keys() >= set(token)}
-        self.b = SentencePieceProcessor(model_proto=pieces)
+
+        self.a, self.b = ByteLevelWords(byte_level), SentencePieceProcessor(model_proto=pieces)
         written = self.b.id_to_piece(list(range(self.b.get_piece_size())))
         if any("▁" in piece.lstrip("▁") for piece in written):
             raise ValueError("pieces that span several words can't be aligned word by word")
-        self.b_bytes = [
-            bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(written)
-        ]
-        self.byte_pieces = {i for i in range(len(written)) if self.b.is_byte(i)}
-        self.digits = [str(i) for i in range(max(len(written), max(words) + 1))]
-        self.memory, self.used = Memory(), 0
-
-    def _ends_a(self, text: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
-        """Byte offsets where A tokens end, from character offsets; tokens within a character by their own bytes."""
-        if text.isascii():
-            return [end for _, end in spans]  # a byte for each character
-        places = [0, *accumulate([len(c.encode()) for c in text])]
-        ends, at = [], 0
-        for k, (token, (_, end)) in enumerate(zip(ids, spans, strict=True)):
-            within = k + 1 < len(spans) and spans[k + 1][0] < end
-            at = at + len(self.a_bytes[token]) if within else places[end]
-            ends.append(at)
-        return ends
-
-    def _ends_b(self, text: str, ids: list[int]) -> list[int]:
-        """Byte offsets where B tokens end, from the library's spans; byte pieces, which have none, take a byte each.
-
-        In ASCII text pieces are as long as they read, which is cheaper to tell than the spans.
-        """
-        if text.isascii():
-            return list(accumulate([len(self.b_bytes[i]) for i in ids]))
-        ends, at = [], 0
-        for token, (_, end) in zip(ids, self.b.encode(text[1:], return_type="offset_mapping", return_bytes=True)["offsets"], strict=True):
-            at = at + 1 if token in self.byte_pieces else end + 1  # the spans don't count the space before the text
-            ends.append(at)
-        return ends
-
-    def _align(self, texts: list[str]) -> Iterator[tuple | None]:
-        """Align stretches, each with a space before it. None where a vocabulary doesn't keep the bytes."""
-        spaced, bytes_a, bytes_b = [" " + t for t in texts], self.a_bytes.__getitem__, self.b_bytes.__getitem__
-        found_a = self.a.encode_batch(spaced, add_special_tokens=False)
-        found_b = self.b.encode(texts, num_threads=1)
-        for text, a, ids_b in zip(spaced, found_a, found_b, strict=True):
-            ids_a, raw = a.ids, text.encode()
-            if b"".join(map(bytes_a, ids_a)) != raw or b"".join(map(bytes_b, ids_b)) != raw:
-                yield None
-                continue
-            if len(ids_a) == len(ids_b) == 1:
-                yield 1, 1, f"{ids_a[0]}|{ids_b[0]}", array("I", ids_a + ids_b).tobytes()
-                continue
-            written_a, written_b = [self.digits[i] for i in ids_a], [self.digits[i] for i in ids_b]
-            place_b = {end: k for k, end in enumerate(self._ends_b(text, ids_b), 1)}
-            groups, links, i, j = [], [], 0, 0
-            for k, end in enumerate(self._ends_a(text, ids_a, a.offsets), 1):
-                if end in place_b:
-                    m = place_b[end]
-                    groups.append(",".join(written_a[i:k]) + "|" + ",".join(written_b[j:m]))
-                    links += ids_a[k - 1], ids_b[m - 1]
-                    i, j = k, m
-            yield len(ids_a), len(ids_b), ";".join(groups), array("I", links).tobytes()
-
-    def _known(self, parts: set[str]) -> dict[str, tuple | None]:
-        if 2 * self.used > MEMORY:
-            self.memory.turn_over()
-            self.used = 0
-        new = list(self.memory.missing(parts))
-        self.memory.known.update(zip(new, self._align(new), strict=True))
-        self.used += self.ENTRY * len(new) + 10 * sum(map(len, new))
-        return self.memory.known
-
-    def align(self, text: str) -> Aligned:
-        """The alignment of a whole text. It has no tokens if it is empty or a vocabulary doesn't keep its bytes."""
-        parts, found = stretches(text) if text else [], []
-        for start in range(0, len(parts), STRETCHES):
-            some = parts[start : start + STRETCHES]
-            found += map(self._known(set(some)).__getitem__, some)
-        if not found or None in found:
-            return Aligned(0, 0, "", b"")
-        n_a, n_b, groups, links = zip(*found)
-        return Aligned(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
+        self.b_bytes = _binary(
+            [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(written)]
+        )
+        self.b_sizes = np.diff(bounds(self.b_bytes))
+        # Every id as it is written within a group, at the end of its A tokens and at the end of the group.
+        self.written = _binary([b"%d%c" % (i, mark) for i in range(max(len(written), len(self.a.sizes))) for mark in b",|;"])
+        self.table = WordTable(self._align, MEMORY)
+
+    def _align(self, words: pa.Array) -> pa.Array:
+        """Align words that each start with a space. ``kept`` is false, and all else empty, where B doesn't keep the bytes."""
+        coded = self.a(words)
+        a, n_a = np.frombuffer(content(coded), "<u4").astype(np.int64), np.diff(bounds(coded)) // 4
+        found = self.b.encode([w[1:].decode() for w in words.to_pylist()], num_threads=1) if len(words) else []
+        n_b = np.fromiter(map(len, found), np.int64, len(found))
+        b = np.fromiter(chain.from_iterable(found), np.int64, int(n_b.sum()))
+        kept = pc.equal(joined(self.b_bytes.take(pa.array(b)), np.append(0, np.cumsum(n_b))), words).to_numpy(zero_copy_only=False)
+        a, b = a[np.repeat(kept, n_a)], b[np.repeat(kept, n_b)]
+        n_a, n_b = n_a * kept, n_b * kept
+        firsts_a, firsts_b = (np.append(0, np.cumsum(n)) for n in (n_a, n_b))
+
+        ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b_sizes[b])
+        last_a, last_b = np.isin(ends_a, ends_b, kind="table"), np.isin(ends_b, ends_a, kind="table")  # tokens that end a group
+        links = np.stack([a[last_a], b[last_b]], axis=1).astype("<u4")
+        groups_before = np.append(0, np.cumsum(last_a))[firsts_a]
+        # A group is written as its A tokens, then its B tokens.
+        before_a, before_b = (np.append(0, np.flatnonzero(last) + 1) for last in (last_a, last_b))
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before_b[np.cumsum(last_a) - last_a]] = 3 * a + last_a
+        order[np.arange(len(b)) + before_a[np.cumsum(last_b) - last_b + 1]] = 3 * b + 2 * last_b
+        told = joined(self.written.take(pa.array(order)), firsts_a + firsts_b)
+        pairs = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer((8 * groups_before).astype(np.int32)), pa.py_buffer(links)])
+        return pa.StructArray.from_arrays(
+            [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), told, pairs, pa.array(kept, pa.bool_())], ["n_a", "n_b", "groups", "links", "kept"]
+        )
+
+    def align(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The alignments of whole texts, some at a time. A text has no tokens if it is empty or B doesn't keep its bytes."""
+        for some in groups(texts, GROUP):
+            words, firsts = cut_words(pc.binary_join_element_wise("", some, " "), after_space=False)
+            places, known = self.table.look_up(words)
+            for start in range(0, len(some), ROWS):
+                part = firsts[start : start + ROWS + 1]
+                found, runs = known.take(pa.array(places[part[0] : part[-1]])), part - part[0]
+                n_a, n_b, told, links, kept = found.flatten()
+                whole = _sums(~kept.to_numpy(zero_copy_only=False), runs) == 0
+                whole &= pc.binary_length(some.slice(start, ROWS)).to_numpy(zero_copy_only=False) > 0
+                counts = [pa.array(_sums(n.to_numpy(), runs) * whole) for n in (n_a, n_b)]
+                told, links = (pc.if_else(pa.array(whole), joined(x, runs), b"") for x in (told, links))
+                told = pc.binary_slice(told, 0, -1).cast(pa.string())  # without the mark after the last group
+                yield pa.StructArray.from_arrays([*counts, told, links], ["n_a", "n_b", "groups", "links"])
 
 
 _aligners: dict[int, Aligner] = {}
@@ -172,19 +123,17 @@ def align_tokens(df: DataFrame, text: str = "text", into: str = "alignment", tok
     with open(os.path.join(folder, BYTE_LEVEL_FILE), encoding="utf-8") as a, open(os.path.join(folder, PIECE_FILE), "rb") as b:
         contents = a.read(), b.read()  # some MB, whatever the corpus
     files = df.sparkSession.sparkContext.broadcast((hash(contents), *contents))
-    kinds = pa.int64(), pa.int64(), pa.string(), pa.binary()
     others = df.drop(text, into)
     names = others.columns
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(files)
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
-                found = zip(*[aligner.align(t.as_py() or "") for t in part.column(part.num_columns - 1)], strict=True)
-                columns = [pa.array(c, k) for c, k in zip(found, kinds, strict=True)]
-                struct = pa.StructArray.from_arrays(columns, Aligned._fields)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], struct], [*names, into])
+            start = 0
+            for aligned in aligner.align(batch.column(batch.num_columns - 1)):
+                part = batch.slice(start, len(aligned))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], aligned], [*names, into])
+                start += len(aligned)
 
     schema = T.StructType(list(others.schema.fields)).add(
         into, T.StructType().add("n_a", "long").add("n_b", "long").add("groups", "string").add("links", "binary")

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from fleetpay.llm.pieces import byte_letters
 from fleetpay.llm.sentence_pieces import MODEL_FILE, Normalizer, PieceEncoder, decode_pieces, encode_pieces
-from fleetpay.llm.token_alignment import BYTE_LEVEL_FILE, align_tokens, count_links, score_links
+from fleetpay.llm.token_alignment import BYTE_LEVEL_FILE, Aligner, align_tokens, count_links, score_links
 from tests.llm.rows import documents
 
 ODD = [
@@ -117,6 +118,19 @@ def test_alignment_equals_brute_force(docs):
         assert r.scores.n_best == sum(counts[p] == highest[p[1]] for p in links)
 
 
+def test_words_are_aligned_once_and_many_at_a_time():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_LEVEL_FILE), encoding="utf-8") as a, open(os.path.join(folder, MODEL_FILE), "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    learn, asked = aligner.table.learn, []
+    aligner.table.learn = lambda words: asked.append(words.to_pylist()) or learn(words)
+    texts = [f"the house {i % 50}" for i in range(1000)]
+    for _ in range(2):
+        found = [r for part in aligner.align(pa.array(texts)) for r in part.to_pylist()]
+        assert len(found) == 1000 and found[:50] * 20 == found
+    assert len(asked) == 1 and sorted(asked[0]) == sorted({b" the", b" house", *(b" %d" % i for i in range(50))})
+
+
 def test_nothing_to_align(docs):
     none = align_tokens(docs.where(F.col("text").isNull())).select("doc_id", "alignment.*")
     assert score_links(none, count_links(none)).first().scores.count_sum == 0
