@@ -1,10 +1,13 @@
 """Byte-level BPE encoding and decoding with a public rank file.
 
 A text is split by the vocabulary's pattern; inside each piece the adjacent pair of lowest rank is
-merged, leftmost first, until no pair has a rank. Some hundred pieces share one queue: buckets
-per merge rank hold positions in a linked list of tokens, a two-level bitmap finds the lowest
-non-empty bucket, and positions whose pair has changed since are skipped. The cost per merge does
-not depend on the length of a piece, so a text without any space is as cheap as ordinary prose.
+merged, leftmost first, until no pair has a rank.
+
+Short pieces, which nearly all are, lie side by side as the columns of a table, and each step merges
+one pair in every column. Some hundred long pieces share one queue: buckets per merge rank hold
+positions in a linked list of tokens, a two-level bitmap finds the lowest non-empty bucket, and
+positions whose pair has changed since are skipped. There the cost per merge does not depend on the
+length of a piece, so a text without any space is as cheap as ordinary prose.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,10 @@ from fleetpay.llm.pieces import PieceCache
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 GROUP = 500  # pieces merged through one queue: enough to share its cost, few enough to stay in cache
+COLUMNS = 4096  # short pieces merged side by side
+ROW_BITS = 6  # a rank and a row of the table make one number, which sorts by rank and then from left to right
+SHORT = (1 << ROW_BITS) - 2  # bytes of the longest piece that the table takes, between two empty rows
+NEVER = np.iinfo(np.int64).max  # stands for a pair without a rank
 
 
 class RankQueue:
@@ -65,8 +73,45 @@ class BytePairCoder:
             for i in range(1, len(t))
             if t[:i] in self.ranks and t[i:] in self.ranks
         }
+        self.nothing = len(self.tokens)  # an id that no token has, for places without one
+        pairs = np.array([(a * (self.nothing + 1) + b, rank) for (a, b), rank in self.merged.items()], np.int64).reshape(-1, 2)
+        pairs = np.append(pairs[np.argsort(pairs[:, 0])], [[NEVER, NEVER]], axis=0)
+        self.pairs, self.pair_ranks = pairs[:, 0].copy(), pairs[:, 1].copy()
         self.cache = PieceCache(self.encode_pieces)
 
+    def order(self, left: np.ndarray, right: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """When to merge pairs of ids whose left ones are in the given rows: lower numbers first, NEVER if at all."""
+        pair = left * (self.nothing + 1) + right
+        place = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[place] == pair, self.pair_ranks[place] << ROW_BITS | row, NEVER)
+
+    def merge_short(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, one after the other, and how many each has. No piece exceeds SHORT bytes."""
+        n, sizes = len(pieces), np.fromiter(map(len, pieces), np.int64, len(pieces))
+        width = max(1, int(sizes.max(initial=0)))
+        table = np.full((width + 2, n), self.nothing)
+        table[1:-1] = np.array(self.byte_ids)[np.array(pieces, f"S{width}").view(np.uint8).reshape(n, width).T]
+        table[1:-1][np.arange(width)[:, None] >= sizes] = self.nothing
+        turns = np.full(table.shape, NEVER)
+        turns[:-1] = self.order(table[:-1], table[1:], np.arange(width + 1)[:, None])
+        ids, turn = table.reshape(-1), turns.reshape(-1)
+        after, before = np.arange(n, len(ids) + n), np.arange(-n, len(ids) - n)
+        while True:
+            first = turns.min(axis=0)
+            column = np.flatnonzero(first != NEVER)
+            if not len(column):
+                break
+            rank, row = first[column] >> ROW_BITS, first[column] & (1 << ROW_BITS) - 1
+            left = row * n + column
+            right, leader = after[left], before[left]
+            follower = after[right]
+            ids[left], ids[right], turn[right] = rank, self.nothing, NEVER
+            after[left], before[follower] = follower, left
+            turn[left] = self.order(rank, ids[follower], row)
+            turn[leader] = self.order(ids[leader], rank, leader // n)
+        found = table.T != self.nothing
+        return table.T[found], found.sum(axis=1)
+
     def merge(self, pieces: list[bytes]) -> list[list[int]]:
         """The ids of each piece. Pieces are separated in the linked list by the id -1."""
         ids, starts = [-1], []
@@ -115,10 +160,20 @@ class BytePairCoder:
         ]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        out = []
-        for start in range(0, len(pieces), GROUP):
-            group = [p.encode() for p in pieces[start : start + GROUP]]
-            out += [array("I", ids).tobytes() for ids in self.merge(group)]
+        """The ids of each piece as little-endian uint32 bytes."""
+        raw = [p.encode() for p in pieces]
+        places, out = sorted(range(len(raw)), key=lambda i: len(raw[i])), [b""] * len(raw)
+        n_short = bisect_right(places, SHORT, key=lambda i: len(raw[i]))
+        for start in range(0, n_short, COLUMNS):
+            group = places[start : min(start + COLUMNS, n_short)]
+            ids, counts = self.merge_short([raw[i] for i in group])
+            ids, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+            for i, first, last in zip(group, [0, *ends], ends):
+                out[i] = ids[first:last]
+        for start in range(n_short, len(raw), GROUP):
+            group = places[start : start + GROUP]
+            for i, ids in zip(group, self.merge([raw[i] for i in group]), strict=True):
+                out[i] = array("I", ids).tobytes()
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

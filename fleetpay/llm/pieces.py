@@ -95,7 +95,7 @@ class PieceCache:
             memory.known.update(zip(new, self.encode([space + p for p in new] if space else new), strict=True))
             self.used += self.ENTRY * len(new) + 3 * sum(map(len, new))
         for memory, chunk, found in mixed:
-            if len(found) != 1:
+            if chunk not in memory:
                 memory[chunk] = b"".join([spaced[p[1:]] if p[0] == " " else bare[p] for p in found])
                 self.used += self.ENTRY + 3 * len(chunk)
 

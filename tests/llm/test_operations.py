@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetpay.llm import repeated_text, simhash
-from fleetpay.llm.byte_bpe import RANK_FILE, BytePairCoder, decode_ids, encode_text
+from fleetpay.llm.byte_bpe import RANK_FILE, SHORT, BytePairCoder, decode_ids, encode_text
 from fleetpay.llm.chat_format import format_conversations, loss_texts, read_turns
 from fleetpay.llm.components import connected_components
 from fleetpay.llm.decontaminate import automaton_of, mark_contamination, scan, windows_of
@@ -47,6 +47,19 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(docs, texts):
         assert bytes(r.decoded) == texts[r.doc_id].encode()
 
 
+def test_only_long_pieces_are_merged_through_the_queue():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as f:
+        coder = BytePairCoder(f.read())
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
+    queued, merge = [], coder.merge
+    coder.merge = lambda pieces: queued.extend(pieces) or merge(pieces)
+    r = random.Random(1)
+    letters = ["a", "aa", "The", " ", "  ", "é", "日", "\n", "\u3000", "'s", "1", ".", "\x00", "=" * 9, "ab" * 20, "x" * SHORT]
+    texts = ["".join(r.choices(letters, k=r.randint(0, 12))) for _ in range(3000)] + ["  ", " ", "   a", ""]
+    assert [ids.tolist() for ids in coder.encode(texts)] == [library.encode_ordinary(t) for t in texts]
+    assert queued and min(map(len, queued)) > SHORT
+
+
 def test_pieces_are_looked_up_within_a_limit_and_long_texts_in_slices():
     text = "a  b\n c 'tis\t x" * 50 + "y" * 30
     assert "".join(slices(text, 7)) == text and len(list(slices(text, 7))) > 20
